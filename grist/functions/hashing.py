@@ -32,5 +32,7 @@ def universal_hash(x: Column, a: int, b: int) -> Column:
 
 
 def unit_interval(col: Column, seed: int) -> Column:
-    """A repeatable value in [0, 1) from a column and a seed."""
-    return F.pmod(F.xxhash64(col, F.lit(seed)), F.lit(1 << 52)).cast("double") / float(1 << 52)
+    """A repeatable value in [0, 1): the first 13 hex digits (52 bits) of md5 of
+    ``'<value>:<seed>'``, scaled down."""
+    digest = F.md5(F.concat(col.cast("string"), F.lit(f":{seed}")))
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint").cast("double") / float(1 << 52)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grist.operators import reports
 from grist.session import scratch_path
 from grist.sources import sinks
 from grist.sources.files import read_csv_inferred, read_csv_typed, read_parquet
@@ -55,3 +56,20 @@ def people_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "people-sorted")
     sinks.write_sorted(read_table(spark, data_dir, "people"), out, ["last_name", "first_name"])
     return read_parquet(spark, out, PEOPLE_SCHEMA)
+
+
+def orders_by_zipcode_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total orders per zipcode, computed from the layout clustered by zipcode: each task
+    finds whole zipcodes in its files, so the partial aggregation already yields finals."""
+    return reports.orders_by_zipcode(people_clustered_by_zipcode(spark, data_dir))
+
+
+def big_spenders_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Big-spender names computed from the copy that holds only rows without a rewards card."""
+    return reports.big_spenders(people_filtered_for_spenders(spark, data_dir), 100)
+
+
+def non_loyal_by_first_name_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People named Brian outside the loyalty programme, from the layout partitioned by first
+    name: the name filter becomes a partition filter and only that directory is listed and read."""
+    return reports.non_loyal_by_first_name(people_partitioned_by_first_name(spark, data_dir), "Brian")

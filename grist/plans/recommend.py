@@ -162,3 +162,99 @@ def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ratings to datasets, then evaluate the popularity baseline from them."""
     paths = split_ratings_to(spark, f"{data_dir.rstrip('/')}/ratings.parquet", scratch_path(spark, "popularity-splits"))
     return evaluate_popularity_from(spark, paths["train"], paths["validation"], paths["test"])
+
+
+# ---- SQL statements of the same results ---------------------------------------------------
+
+TEMPORAL_SPLIT_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+       CASE WHEN user_id < c.n / 3 AND p > 0.8 THEN 'validation'
+            WHEN user_id > 2 * c.n / 3 AND p > 0.8 THEN 'test'
+            ELSE 'train' END AS split
+FROM (SELECT *, percent_rank() OVER (PARTITION BY user_id ORDER BY rated_at) AS p FROM ratings) r,
+     (SELECT count(DISTINCT user_id) AS n FROM ratings) c
+"""
+
+ITEM_POPULARITY_SQL = f"""
+SELECT movie_id, sum(rating) AS sum_rating, count(rating) AS n_ratings,
+       sum(rating) / (count(rating) + 10000.0) AS score
+FROM ({TEMPORAL_SPLIT_SQL}) l WHERE split = 'train' GROUP BY movie_id
+"""
+
+TOP_POPULAR_ITEMS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, movie_id) AS INTEGER) AS rank, movie_id, score
+  FROM ({ITEM_POPULARITY_SQL}) p
+) WHERE rank <= 100
+"""
+
+RECOMMEND_POPULAR_SQL = f"""
+SELECT u.user_id, t.rank, t.movie_id
+FROM (SELECT DISTINCT user_id FROM ({TEMPORAL_SPLIT_SQL}) l WHERE split = 'train') u,
+     ({TOP_POPULAR_ITEMS_SQL}) t
+"""
+
+RECOMMEND_POPULAR_TITLES_SQL = f"""
+WITH top AS (
+  SELECT p.movie_id, m.title, row_number() OVER (ORDER BY p.score DESC NULLS LAST, p.movie_id) AS r
+  FROM ({ITEM_POPULARITY_SQL}) p JOIN movies m ON m.movie_id = p.movie_id
+  QUALIFY r <= 10
+), lists AS (
+  SELECT list(movie_id ORDER BY r) AS movie_ids, list(title ORDER BY r) AS titles FROM top
+)
+SELECT u.user_id, lists.movie_ids, lists.titles
+FROM (SELECT DISTINCT user_id FROM ratings) u, lists
+"""
+
+GROUND_TRUTH_LISTS_SQL = f"""
+SELECT split, user_id, list_sort(list(DISTINCT movie_id)) AS movie_ids
+FROM ({TEMPORAL_SPLIT_SQL}) l WHERE split IN ('validation', 'test') GROUP BY split, user_id
+"""
+
+TOP_RATED_HELDOUT_ITEMS_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, movie_id, rating,
+         CAST(rank() OVER (PARTITION BY user_id ORDER BY rating DESC NULLS LAST) AS INTEGER) AS rnk
+  FROM ({TEMPORAL_SPLIT_SQL}) l WHERE split = 'validation'
+) WHERE rnk <= 100
+"""
+
+POPULARITY_USER_METRICS_SQL = f"""
+WITH lab AS ({TEMPORAL_SPLIT_SQL}),
+top AS ({TOP_POPULAR_ITEMS_SQL}),
+truth AS (SELECT DISTINCT split, user_id, movie_id FROM lab WHERE split IN ('validation', 'test')),
+sizes AS (SELECT split, user_id, count(*) AS n_true FROM truth GROUP BY split, user_id),
+hits AS (
+  SELECT t.split, t.user_id, p.rank,
+         row_number() OVER (PARTITION BY t.split, t.user_id ORDER BY p.rank) AS h
+  FROM truth t JOIN top p ON t.movie_id = p.movie_id
+)
+SELECT s.split, s.user_id,
+       coalesce(sum(h.h / h.rank), 0) / s.n_true AS map,
+       coalesce(sum(CASE WHEN h.rank <= 100 THEN h.h / h.rank END), 0) / least(s.n_true, 100) AS map_at_k,
+       count(CASE WHEN h.rank <= 100 THEN 1 END) / 100.0 AS precision_at_k,
+       count(CASE WHEN h.rank <= 100 THEN 1 END) / s.n_true AS recall_at_k,
+       coalesce(sum(CASE WHEN h.rank <= 100 THEN 1 / log2(h.rank + 1) END), 0)
+         / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(s.n_true, 100) + 1) t(i)) AS ndcg_at_k,
+       coalesce(1.0 / min(h.rank), 0) AS mrr
+FROM sizes s LEFT JOIN hits h ON s.split = h.split AND s.user_id = h.user_id
+GROUP BY s.split, s.user_id, s.n_true
+"""
+
+
+def _metric_sql(metric: str) -> str:
+    return f"SELECT split, count(*) AS n_users, avg({metric}) AS value FROM ({POPULARITY_USER_METRICS_SQL}) m GROUP BY split"
+
+
+MEAN_AVERAGE_PRECISION_SQL = _metric_sql("map")
+MAP_AT_K_SQL = _metric_sql("map_at_k")
+PRECISION_AT_K_SQL = _metric_sql("precision_at_k")
+RECALL_AT_K_SQL = _metric_sql("recall_at_k")
+NDCG_AT_K_SQL = _metric_sql("ndcg_at_k")
+MEAN_RECIPROCAL_RANK_SQL = _metric_sql("mrr")
+
+EVALUATE_POPULARITY_SQL = f"""
+SELECT split, count(*) AS n_users, avg(map) AS map, avg(precision_at_k) AS precision_at_k,
+       avg(ndcg_at_k) AS ndcg_at_k, avg(mrr) AS mrr
+FROM ({POPULARITY_USER_METRICS_SQL}) m GROUP BY split
+"""

@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grist.functions.hashing import hash_family
 from grist.operators import similarity
 from grist.sources.sinks import write_parquet
 from grist.sources.tables import read_table
@@ -84,3 +85,87 @@ def similar_vs_random_correlation(spark: SparkSession, data_dir: str) -> DataFra
         .groupBy("group")
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.count("corr").alias("n_defined"), F.avg("corr").alias("mean_corr"))
     )
+
+
+# ---- SQL statements of the same results ---------------------------------------------------
+# The hash family is the seeded one the jobs use, written out as a VALUES list.
+
+def _family_values(num_perm: int, seed: int) -> str:
+    return ", ".join(f"({j}, {a}, {b})" for j, (a, b) in enumerate(hash_family(num_perm, seed)))
+
+
+_ITEM_KEY = "('0x' || substring(md5(CAST(movie_id AS VARCHAR)), 1, 7))::BIGINT"
+
+USER_ITEM_SETS_SQL = """
+SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movie_ids, CAST(count(DISTINCT movie_id) AS INTEGER) AS n_items
+FROM ratings GROUP BY user_id HAVING count(DISTINCT movie_id) > 100
+"""
+
+MINHASH_SIGNATURES_SQL = f"""
+WITH k AS (SELECT user_id, {_ITEM_KEY} AS x FROM ratings),
+f(j, a, b) AS (VALUES {_family_values(NUM_PERM, SEED)}),
+h AS (SELECT user_id, j, min((a * x + b) % 2147483647) AS v FROM k, f GROUP BY user_id, j)
+SELECT user_id, list(v ORDER BY j) AS signature FROM h GROUP BY user_id
+"""
+
+LSH_CANDIDATE_PAIRS_SQL = f"""
+WITH heavy AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(DISTINCT movie_id) > 100),
+k AS (SELECT user_id, {_ITEM_KEY} AS x FROM ratings WHERE user_id IN (SELECT user_id FROM heavy)),
+f(j, a, b) AS (VALUES {_family_values(NUM_PERM, SEED)}),
+h AS (SELECT user_id, j, min((a * x + b) % 2147483647) AS v FROM k, f GROUP BY user_id, j),
+bands AS (SELECT user_id, j // 5 AS band, list(v ORDER BY j) AS key FROM h GROUP BY user_id, j // 5)
+SELECT DISTINCT x.user_id AS a, y.user_id AS b
+FROM bands x JOIN bands y ON x.band = y.band AND x.key = y.key AND x.user_id < y.user_id
+"""
+
+_PAIR_SCORES = """
+items AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+sizes AS (SELECT user_id, count(*) AS n FROM items GROUP BY user_id),
+ov AS (
+  SELECT c.a, c.b, count(ib.movie_id) AS overlap
+  FROM cand c JOIN items ia ON ia.user_id = c.a
+  LEFT JOIN items ib ON ib.user_id = c.b AND ib.movie_id = ia.movie_id
+  GROUP BY c.a, c.b
+),
+scored AS (
+  SELECT ov.a, ov.b, CAST(ov.overlap AS INTEGER) AS overlap,
+         ov.overlap / (sa.n + sb.n - ov.overlap) AS jaccard
+  FROM ov JOIN sizes sa ON sa.user_id = ov.a JOIN sizes sb ON sb.user_id = ov.b
+)
+"""
+
+_JACCARD_CANDIDATES = f"""
+WITH heavy AS (SELECT user_id FROM ratings GROUP BY user_id HAVING count(DISTINCT movie_id) > 100),
+k AS (SELECT user_id, {_ITEM_KEY} AS x FROM ratings WHERE user_id IN (SELECT user_id FROM heavy)),
+f(j, a, b) AS (VALUES {_family_values(5, 7)}),
+h AS (SELECT user_id, j, min((a * x + b) % 2147483647) AS v FROM k, f GROUP BY user_id, j),
+cand AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM h x JOIN h y ON x.j = y.j AND x.v = y.v AND x.user_id < y.user_id),
+{_PAIR_SCORES}
+"""
+
+JACCARD_SIMILARITY_JOIN_SQL = f"""
+{_JACCARD_CANDIDATES}
+SELECT a, b, 1.0 - jaccard AS distance FROM scored WHERE 1.0 - jaccard < 0.9
+"""
+
+TOP_SIMILAR_PAIRS_SQL = f"""
+{_JACCARD_CANDIDATES}
+SELECT a, b, overlap, jaccard FROM scored WHERE 1.0 - jaccard < 0.9
+ORDER BY jaccard DESC, a, b LIMIT 100
+"""
+
+TOP_OVERLAP_PAIRS_SQL = f"""
+WITH cand AS ({LSH_CANDIDATE_PAIRS_SQL}),
+{_PAIR_SCORES}
+SELECT a, b, overlap, jaccard FROM scored ORDER BY overlap DESC, a, b LIMIT 100
+"""
+
+RANDOM_USER_PAIRS_SQL = """
+WITH u AS (
+  SELECT user_id, ('0x' || substring(md5(CAST(user_id AS VARCHAR) || ':42'), 1, 13))::BIGINT AS h
+  FROM (SELECT DISTINCT user_id FROM ratings)
+), first AS (
+  SELECT user_id, row_number() OVER (ORDER BY h, user_id) AS i FROM u QUALIFY i <= 200
+)
+SELECT x.user_id AS a, y.user_id AS b FROM first x JOIN first y ON y.i = x.i + 1 WHERE x.i % 2 = 1
+"""

@@ -40,3 +40,10 @@ def streaming_top_cooccurring_item(spark: SparkSession, data_dir: str) -> DataFr
     table, ckpt = _paths(spark, "baskets")
     jobs.start_top_cooccurring_item(read_table_stream(spark, data_dir, "basket_rows"), table, ckpt)
     return jobs.read_top_cooccurring_item(spark, table)
+
+
+ITEM_POPULARITY_ALL_ROWS_SQL = """
+SELECT movie_id, sum(rating) AS sum_rating, count(rating) AS n_ratings,
+       sum(rating) / (count(rating) + 10000.0) AS score
+FROM ratings GROUP BY movie_id
+"""

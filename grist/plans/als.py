@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import als, metrics
-from grist.plans.recommend import labelled_ratings, read_splits, split_ratings_to
+from grist.plans.recommend import labelled_ratings, read_split, read_splits, split_ratings_to
 from grist.session import scratch_path
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, train_path: str, model_path: str) -> float:
     """Read the train dataset from ``train_path``, fit the model and save it at
     ``model_path`` (replacing any model there). Returns the training time in seconds."""
-    train = spark.read.parquet(train_path)
+    train = read_split(spark, train_path)
     model, seconds = als.timed_fit(train, rank=RANK, max_iter=MAX_ITER, reg=REG, seed=SEED)
     log.info("ALS training took %.1f s", seconds)
     als.save(model, model_path)
@@ -47,7 +47,7 @@ def als_train_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model for the validation rows it can score."""
-    labelled = labelled_ratings(spark, data_dir)
+    labelled = labelled_ratings(spark, data_dir, materialize=True)
     model = als.fit(_train(labelled), RANK, MAX_ITER, REG, SEED)
     valid = labelled.where(F.col("split") == "validation").select("user_id", "movie_id", "rating")
     return als.predict(model, valid).select("user_id", "movie_id", "rating", "prediction")
@@ -55,7 +55,7 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best-scored movies for every held-out user that has factors."""
-    labelled = labelled_ratings(spark, data_dir)
+    labelled = labelled_ratings(spark, data_dir, materialize=True)
     model = als.fit(_train(labelled), RANK, MAX_ITER, REG, SEED)
     users = labelled.where(F.col("split").isin("validation", "test")).select("user_id").distinct()
     return als.recommend(model, users, K)
@@ -63,12 +63,11 @@ def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_grid_search(spark: SparkSession, data_dir: str, ranks=(10, 50, 100, 200), regs=(0.01, 0.1, 1.0)) -> DataFrame:
     """RMSE and ranking metrics on validation data for each (rank, reg_param) setting."""
-    labelled = labelled_ratings(spark, data_dir).cache()
+    labelled = labelled_ratings(spark, data_dir, materialize=True)
     valid = labelled.where(F.col("split") == "validation")
     top = metrics.top_rated_items(valid, K)
     truth = top.select(F.lit("validation").alias("split"), "user_id", "movie_id").distinct()
     rows = als.grid_search(_train(labelled), valid.select("user_id", "movie_id", "rating"), truth, ranks, regs, 5, K, SEED)
-    labelled.unpersist()
     schema = ("rank int, reg_param double, rmse double, map double, map_at_k double, precision_at_k double, "
               "ndcg_at_k double, recall_at_k double, selected boolean")
     cols = ["rank", "reg_param", "rmse", "map", "map_at_k", "precision_at_k", "ndcg_at_k", "recall_at_k", "selected"]

@@ -6,47 +6,66 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from grist.operators import metrics, popularity, splits
+from grist.session import materialize as materialize_table
 from grist.session import scratch_path
-from grist.sources.sinks import write_single_file
 from grist.sources.tables import read_table
 
 K = 100
 BETA = 10000
 
 
-def labelled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings with the split label of :func:`grist.operators.splits.temporal_split`."""
-    return splits.temporal_split(read_table(spark, data_dir, "ratings"))
+def labelled_ratings(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Ratings with the split label of :func:`grist.operators.splits.temporal_split`.
+
+    Jobs that use several splits of the result (train for scoring, held-out rows for
+    truth) pass ``materialize=True``: the labelled rows are then written once as a table
+    in the session's checkpoint folder, so the per-user window runs once instead of once
+    per branch, and lineage is cut (a lost executor does not recompute the window).
+    """
+    labelled = splits.temporal_split(read_table(spark, data_dir, "ratings"))
+    return materialize_table(labelled, "labelled-ratings") if materialize else labelled
 
 
 def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = True) -> dict[str, str]:
-    """Write train, validation and test as three Parquet datasets under ``out_dir``,
-    replacing earlier output, sorted by user id. ``single_file`` writes each as one part
-    file (for downstream tools that expect it); otherwise each is range-partitioned by
-    user so that the write stays parallel."""
-    paths = {}
-    for name in splits.SPLITS:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        part = labelled.where(F.col("split") == name).drop("split")
-        if single_file:
-            write_single_file(part, path, ["user_id"])
-        else:
-            part.repartitionByRange("user_id").sortWithinPartitions("user_id").write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    """Write train, validation and test as three Parquet datasets ``<out_dir>/split=<name>``
+    in one job (the labelling window runs once), replacing earlier output, each sorted by
+    user id.
+
+    ``single_file`` writes each dataset as one part file, for tools that expect that;
+    it sends each split through one writer task. Otherwise rows are range-partitioned by
+    (split, user) so the write stays parallel and each file covers its own user range.
+    """
+    if single_file:
+        laid_out = labelled.repartition(F.col("split")).sortWithinPartitions("split", "user_id")
+    else:
+        laid_out = labelled.repartitionByRange("split", "user_id").sortWithinPartitions("split", "user_id")
+    laid_out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
+    return {name: f"{out_dir.rstrip('/')}/split={name}" for name in splits.SPLITS}
+
+
+SPLIT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT"
+
+
+def read_split(spark: SparkSession, path: str) -> DataFrame:
+    """One split dataset; a split without rows (no folder written) reads as empty."""
+    try:
+        return spark.read.schema(SPLIT_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], SPLIT_SCHEMA)
 
 
 def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The split datasets read back and labelled by their name."""
-    parts = [spark.read.parquet(p).withColumn("split", F.lit(name)) for name, p in paths.items()]
+    parts = [read_split(spark, p).withColumn("split", F.lit(name)) for name, p in paths.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def split_ratings_to(spark: SparkSession, ratings_path: str, out_dir: str) -> dict[str, str]:
     """Read ratings from ``ratings_path``, split them and write the three datasets."""
-    ratings = spark.read.parquet(ratings_path)
+    ratings = spark.read.schema(SPLIT_SCHEMA).parquet(ratings_path)
     return write_splits(splits.temporal_split(ratings), out_dir)
 
 
@@ -83,7 +102,7 @@ def top_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hundred popular movies recommended to every training user."""
-    labelled = labelled_ratings(spark, data_dir)
+    labelled = labelled_ratings(spark, data_dir, materialize=True)
     top = popularity.top_popular_items(popularity.item_popularity(_train(labelled), beta=BETA), K)
     users = _train(labelled).select("user_id").distinct()
     return popularity.recommend_popular(users, top, K)
@@ -116,7 +135,7 @@ def popularity_user_metrics(labelled: DataFrame, k: int = K, beta: float = BETA)
 
 
 def _one_metric(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    per_user = popularity_user_metrics(labelled_ratings(spark, data_dir))
+    per_user = popularity_user_metrics(labelled_ratings(spark, data_dir, materialize=True))
     return metrics.summarize(per_user, [name]).withColumnRenamed(name, "value")
 
 

@@ -29,3 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/grist-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table under the checkpoint root and return it read
+    back. Later branches of a job read the table instead of recomputing ``df``, and a lost
+    executor does not send recomputation back through ``df``'s lineage."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

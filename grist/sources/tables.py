@@ -44,3 +44,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def read_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None):
+    """A file stream over a folder that receives new Parquet files of one table."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

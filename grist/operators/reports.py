@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,16 +46,43 @@ def distinct_boats_per_sailor(sailors: DataFrame, reserves: DataFrame, boats: Da
 
 # ---- tracks and artist terms --------------------------------------------------------------
 
-def term_track_stats(tracks: DataFrame, artist_terms: DataFrame, k: int = 10, accuracy: int = 10000) -> DataFrame:
-    """Per term: approximate median year (year 0 included), longest track, distinct artists
-    and mean duration, all in one aggregation; keeps the ``k`` terms with the shortest mean
-    duration (NULL means first, ties by term)."""
-    joined = tracks.select("artist_id", "year", "duration").join(artist_terms.select("artist_id", "term"), "artist_id")
-    stats = joined.groupBy("term").agg(
-        F.percentile_approx("year", 0.5, accuracy).cast("int").alias("median_year"),
-        F.max("duration").alias("max_duration"),
-        F.count_distinct("artist_id").alias("n_artists"),
-        F.avg("duration").alias("avg_duration"),
+def term_track_stats(tracks: DataFrame, artist_terms: DataFrame, k: int = 10) -> DataFrame:
+    """Per term, over the tracks of its artists (a term listed twice for an artist counts
+    that artist's tracks twice): the median year (year 0 included), the longest track,
+    the number of distinct artists with tracks, and the mean duration. Keeps the ``k``
+    terms with the shortest mean duration (NULL means first, ties by term).
+
+    Tracks are reduced per artist before the join: duration sums, counts and maxima per
+    artist, and a (year -> count) histogram per artist. Per term, the histogram has at
+    most one row per distinct year, so the median is the exact lower median found by a
+    running count over that short histogram: the smallest year whose cumulative count
+    reaches half the rows (rounded up). No per-track row crosses the join and no group
+    sorts more than its distinct years, however many tracks a term or artist has.
+    """
+    links = artist_terms.select("artist_id", "term")
+    per_artist = tracks.groupBy("artist_id").agg(
+        F.sum("duration").alias("_sum"), F.count("duration").alias("_n"), F.max("duration").alias("_max")
+    )
+    per_artist_year = (
+        tracks.where(F.col("year").isNotNull()).groupBy("artist_id", "year").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    durations = links.join(per_artist, "artist_id").groupBy("term").agg(
+        F.max("_max").alias("max_duration"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_duration"),
+    )
+    artists = links.distinct().join(per_artist.select("artist_id"), "artist_id").groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_artists")
+    )
+    histogram = links.join(per_artist_year, "artist_id").groupBy("term", "year").agg(F.sum("_c").alias("_c"))
+    running = Window.partitionBy("term").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    medians = (
+        histogram.withColumn("_cum", F.sum("_c").over(running))
+        .withColumn("_total", F.sum("_c").over(Window.partitionBy("term")))
+        .groupBy("term")
+        .agg(F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("year"))).cast("int").alias("median_year"))
+    )
+    stats = artists.join(durations, "term").join(medians, "term", "left").select(
+        "term", "median_year", "max_duration", "n_artists", "avg_duration"
     )
     return stats.orderBy(F.col("avg_duration").asc_nulls_first(), F.col("term")).limit(k)
 

@@ -12,23 +12,54 @@ from grist.functions.hashing import unit_interval
 SPLITS = ("train", "validation", "test")
 
 
+def time_percent_rank(
+    ratings: DataFrame, user: str = "user_id", time: str = "rated_at", bucket_width: int = 86400
+) -> DataFrame:
+    """(user, time, p) for every distinct (user, time): p = (r - 1) / (m - 1), where m is
+    the user's row count and r - 1 the number of the user's rows with a smaller time
+    (p = 0 when m = 1). Repeated rows are counted.
+
+    Computed without sorting any user's rows in one task, so a user holding a large share
+    of all rows stays parallel. Rows are first counted per (user, time). Times fall into
+    buckets of ``bucket_width``; a running count inside each (user, bucket) sorts at most
+    ``bucket_width`` distinct times, and a running count over each user's bucket totals
+    sorts at most one row per bucket the user spans. Their sum is r - 1.
+    """
+    per_time = ratings.groupBy(user, time).agg(F.count(F.lit(1)).alias("_c"))
+    per_time = per_time.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_width)))
+    before = Window.partitionBy(user, "_bucket").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = per_time.withColumn("_below_in_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    buckets = per_time.groupBy(user, "_bucket").agg(F.sum("_c").alias("_bc"))
+    earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        user, "_bucket",
+        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_below_buckets"),
+        F.sum("_bc").over(Window.partitionBy(user)).alias("_m"),
+    )
+    below = F.col("_below_in_bucket") + F.col("_below_buckets")
+    p = F.when(F.col("_m") > 1, below.cast("double") / (F.col("_m") - 1).cast("double")).otherwise(F.lit(0.0))
+    return in_bucket.join(buckets, [user, "_bucket"]).select(user, time, p.alias("p"))
+
+
 def temporal_split(
     ratings: DataFrame,
     user: str = "user_id",
     time: str = "rated_at",
     train_fraction: float = 0.8,
     cohorts: str = "id",
+    bucket_width: int = 86400,
 ) -> DataFrame:
     """Label every rating row 'train', 'validation' or 'test'.
 
     With n distinct users, users whose id is below n/3 form the validation cohort and
     users above 2n/3 the test cohort; the rest is training data. A cohort user's rows
     whose percent rank in time order, (r - 1) / (m - 1), exceeds ``train_fraction`` are
-    held out; equal timestamps share a rank and a lone row has rank 0. ``cohorts='hash'``
+    held out; equal times share a rank and a lone row has rank 0. ``cohorts='hash'``
     assigns cohorts by a hash of the id instead, for sparse or string ids.
 
-    n is a scalar subquery, so it stays inside the plan; the percent rank is one window
-    over each user's rows (one shuffle on the user id), shared by both cohorts.
+    n is a scalar subquery, so it stays inside the plan. The percent rank comes from
+    :func:`time_percent_rank` (``time`` must be numeric, such as epoch seconds) and is
+    joined back on (user, time).
     """
     if cohorts == "id":
         n_users = ratings.select(F.count_distinct(user)).scalar()
@@ -41,13 +72,16 @@ def temporal_split(
         in_test = u >= F.lit(2 / 3)
     else:
         raise ValueError(f"unknown cohorts: {cohorts}")
-    latest = F.percent_rank().over(Window.partitionBy(user).orderBy(time)) > F.lit(train_fraction)
+    ranks = time_percent_rank(ratings, user, time, bucket_width)
+    latest = F.col("p") > F.lit(train_fraction)
     split = (
         F.when(in_valid & latest, F.lit("validation"))
         .when(in_test & latest, F.lit("test"))
         .otherwise(F.lit("train"))
     )
-    return ratings.withColumn("split", split)
+    r = ranks.withColumnsRenamed({user: "_u", time: "_t"})
+    on = (F.col(user) == F.col("_u")) & F.col(time).eqNullSafe(F.col("_t"))
+    return ratings.join(r, on).select(*ratings.columns, split.alias("split"))
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.2, 0.2), seed: int = 42, names: Sequence[str] = SPLITS) -> DataFrame:

@@ -45,10 +45,17 @@ def write_partitioned(
 
 
 def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "overwrite", files: int | None = None) -> None:
-    """Range-partition and sort, so each file holds a disjoint, consecutive key range
-    (apart from one key spanning a boundary) and Parquet statistics skip row groups."""
+    """Range-partition and sort, so each file holds a consecutive range of ``sort_by``
+    and Parquet statistics let readers skip row groups and files.
+
+    A hash of the whole row is the last range key: a single value of ``sort_by`` that
+    holds a large share of the rows can then span several files (each file still sorted,
+    the ranges overlapping only at that value) instead of landing in one writer task.
+    """
     order = [F.col(c).asc_nulls_first() for c in sort_by]
-    ranged = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    keys = [*order, tiebreak]
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
     ranged.sortWithinPartitions(*order).write.mode(mode).parquet(path)
 
 

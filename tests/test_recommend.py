@@ -145,3 +145,22 @@ def test_top_rated_keeps_ties(spark):
     assert got == [(1, 10, 5.0, 1), (1, 11, 5.0, 1), (2, 10, 1.0, 1)]
     ranks = {r["movie_id"]: r["rnk"] for r in metrics.top_rated_items(rows, 10).where("user_id = 1").collect()}
     assert ranks == {10: 1, 11: 1, 12: 3, 13: 4}
+
+
+def test_percent_rank_with_small_buckets_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(2)
+    rows = [(u, rng.randrange(50), 3.0, rng.randrange(60)) for u in range(4) for _ in range(rng.randrange(1, 40))]
+    rows += [(9, 1, 3.0, t) for t in range(200)] + [(9, 2, 3.0, 5)] * 30  # one heavy user with many ties
+    df = spark.createDataFrame(rows, RATINGS)
+    got = {(r["user_id"], r["rated_at"]): r["p"] for r in splits.time_percent_rank(df, bucket_width=7).collect()}
+    by_user = {}
+    for u, _, _, t in rows:
+        by_user.setdefault(u, []).append(t)
+    for (u, t), p in got.items():
+        times = by_user[u]
+        m = len(times)
+        expected = 0.0 if m == 1 else sum(1 for x in times if x < t) / (m - 1)
+        assert p == pytest.approx(expected, abs=1e-12)
+    assert len(got) == len({(u, t) for u, _, _, t in rows})

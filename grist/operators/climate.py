@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grist.operators.relational import spread_small_input
+
 LINE_WIDTH = 269
 DAYS_PER_LINE = 31
 MISSING = -9999
@@ -38,7 +40,7 @@ def daily_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str]
     element) runs before the 31-fold expansion.
     """
     padded = F.rpad(F.col(line_col), LINE_WIDTH, " ")
-    per_line = lines.where(F.trim(F.col(line_col)) != "").select(
+    per_line = spread_small_input(lines).where(F.trim(F.col(line_col)) != "").select(
         *keep,
         _cut(padded, 1, 11).alias("station_id"),
         _int_field(_cut(padded, 12, 4)).alias("year"),
@@ -79,12 +81,18 @@ def daily_extremes(observations: DataFrame, keys: Sequence[str] = ("station_id",
     )
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of (year, month, day), or NULL when no such day exists (30 February,
+    month 13, ...). Checked arithmetically against the month's last day, so it never
+    raises and costs no string formatting or parsing."""
+    first = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(F.lit(1), F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+
+
 def ranges_from_extremes(extremes: DataFrame) -> DataFrame:
     """t_range = tmax - tmin for days with both; the date is built afterwards and days
     that do not exist in the calendar (such as 30 February) are dropped without error."""
-    date = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", F.col("year"), F.col("month"), F.col("day")), "yyyy-MM-dd"
-    )
+    date = calendar_date(F.col("year"), F.col("month"), F.col("day"))
     return (
         extremes.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
         .select("station_id", date.alias("date"), (F.col("tmax") - F.col("tmin")).alias("t_range"))

@@ -71,3 +71,20 @@ def constant_rows_literal(rows: list[dict], fields: Sequence[tuple[str, str]]) -
         ddl = ", ".join(f"{n} {t}" for n, t in fields)
         return F.array().cast(f"array<struct<{ddl}>>")
     return F.array(*structs)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Used before row expansions that cost far more than the rows themselves (31 day
+    slots per climate line, regex tokenising of text): a small input read as one or two
+    file splits would otherwise be expanded by one or two tasks. Inputs that already
+    have enough partitions, and streams, pass through untouched, so a large job never
+    pays for the extra exchange.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

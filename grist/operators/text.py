@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grist.operators.relational import spread_small_input
 from grist.functions.text import normalize_token, title_without_year, title_year, tokenize
 
 
 def words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """One row per normalised token of every line (blank lines give none)."""
-    return lines.select(F.explode(tokenize(F.col(text_col))).alias("token")).select(
+    return spread_small_input(lines).select(F.explode(tokenize(F.col(text_col))).alias("token")).select(
         normalize_token(F.col("token")).alias("word")
     )
 

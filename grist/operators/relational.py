@@ -88,3 +88,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def map_sum(df: DataFrame, expr: Column, name: str = "total") -> DataFrame:
+    """One row: the sum of ``expr`` over all rows (for example a sum of squares)."""
+    return df.agg(F.sum(expr).alias(name))
+
+
+def set_intersection_size(a: Column, b: Column) -> Column:
+    """Number of members two array-valued sets share."""
+    return F.size(F.array_intersect(a, b))

@@ -27,6 +27,11 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: str | None =
     return spark.read.parquet(dst)
 
 
+def people_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """People from CSV with a header, read with the declared schema (no inference pass)."""
+    return read_csv_typed(spark, path, PEOPLE_SCHEMA, header=True)
+
+
 def people_clustered_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """People rewritten so that each zipcode's rows share one file."""
     out = scratch_path(spark, "people-by-zipcode")

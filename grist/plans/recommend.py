@@ -101,11 +101,15 @@ def top_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top hundred popular movies recommended to every training user."""
-    labelled = labelled_ratings(spark, data_dir, materialize=True)
-    top = popularity.top_popular_items(popularity.item_popularity(_train(labelled), beta=BETA), K)
-    users = _train(labelled).select("user_id").distinct()
-    return popularity.recommend_popular(users, top, K)
+    """The top hundred popular movies recommended to every training user.
+
+    Every user has training rows: a user's earliest rating has percent rank 0 and is never
+    held out. So the users are simply the distinct users of the ratings table, and the
+    split is only needed for the popularity scores.
+    """
+    ratings = read_table(spark, data_dir, "ratings")
+    top = popularity.top_popular_items(popularity.item_popularity(_train(splits.temporal_split(ratings)), beta=BETA), K)
+    return popularity.recommend_popular(ratings.select("user_id").distinct(), top, K)
 
 
 def recommend_popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:

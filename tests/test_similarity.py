@@ -118,3 +118,30 @@ def test_planted_near_copies_are_found_in_the_ratings(spark):
     top = similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, 100), 100).collect()
     assert top and top[0]["jaccard"] > 0.5
     assert sum(1 for r in top if r["b"] == r["a"] + 1 and r["jaccard"] > 0.5) >= 1
+
+
+def test_hashed_set_features_count_each_movie_once(spark):
+    from grist.plans import similarity as jobs
+
+    folder = data_dir("sf0.001")
+    feats = {r["user_id"]: r["features"] for r in jobs.hashed_set_features(spark, folder).collect()}
+    ratings = spark.read.parquet(os.path.join(folder, "ratings.parquet"))
+    sets = {}
+    for r in ratings.select("user_id", "movie_id").collect():
+        sets.setdefault(r["user_id"], set()).add(r["movie_id"])
+    assert set(feats) == set(sets)
+    for user, vec in feats.items():
+        assert vec.size == 1 << 18
+        assert sum(vec.values) == len(sets[user])
+        assert vec.numNonzeros() <= len(sets[user])
+
+
+def test_similar_versus_random_groups(spark):
+    from grist.plans import similarity as jobs
+
+    rows = {r["group"]: r for r in jobs.similar_vs_random_correlation(spark, data_dir("sf0.1")).collect()}
+    assert set(rows) == {"similar", "random"}
+    assert rows["random"]["n_pairs"] == 100
+    for r in rows.values():
+        assert 0 <= r["n_defined"] <= r["n_pairs"] <= 100
+        assert r["mean_corr"] is None or -1.0 <= r["mean_corr"] <= 1.0

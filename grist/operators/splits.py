@@ -25,8 +25,8 @@ def time_percent_rank(
     ``bucket_width`` distinct times, and a running count over each user's bucket totals
     sorts at most one row per bucket the user spans. Their sum is r - 1.
     """
-    per_time = ratings.groupBy(user, time).agg(F.count(F.lit(1)).alias("_c"))
-    per_time = per_time.withColumn("_bucket", F.floor(F.col(time) / F.lit(bucket_width)))
+    keyed = ratings.select(user, time, F.floor(F.col(time) / F.lit(bucket_width)).alias("_bucket"))
+    per_time = keyed.groupBy(user, "_bucket", time).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(user, "_bucket").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = per_time.withColumn("_below_in_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     buckets = per_time.groupBy(user, "_bucket").agg(F.sum("_c").alias("_bc"))
@@ -38,7 +38,9 @@ def time_percent_rank(
     )
     below = F.col("_below_in_bucket") + F.col("_below_buckets")
     p = F.when(F.col("_m") > 1, below.cast("double") / (F.col("_m") - 1).cast("double")).otherwise(F.lit(0.0))
-    return in_bucket.join(buckets, [user, "_bucket"]).select(user, time, p.alias("p"))
+    b = buckets.withColumnsRenamed({user: "_bu", "_bucket": "_bb"})
+    on = (F.col(user) == F.col("_bu")) & F.col("_bucket").eqNullSafe(F.col("_bb"))
+    return in_bucket.join(b, on).select(user, time, p.alias("p"))
 
 
 def temporal_split(
@@ -62,10 +64,10 @@ def temporal_split(
     joined back on (user, time).
     """
     if cohorts == "id":
-        n_users = ratings.select(F.count_distinct(user)).scalar()
+        third = ratings.select(F.count_distinct(user) / F.lit(3.0)).scalar()
         uid = F.col(user)
-        in_valid = uid < n_users / F.lit(3.0)
-        in_test = uid > F.lit(2.0) * n_users / F.lit(3.0)
+        in_valid = uid < third
+        in_test = uid > F.lit(2.0) * third  # doubling is exact, so this equals 2n/3
     elif cohorts == "hash":
         u = unit_interval(F.col(user), 17)
         in_valid = u < F.lit(1 / 3)

@@ -164,3 +164,20 @@ def test_percent_rank_with_small_buckets_matches_brute_force(spark):
         expected = 0.0 if m == 1 else sum(1 for x in times if x < t) / (m - 1)
         assert p == pytest.approx(expected, abs=1e-12)
     assert len(got) == len({(u, t) for u, _, _, t in rows})
+
+
+def test_hash_cohorts_and_parallel_split_files(spark, scratch):
+    df = spark.read.parquet(os.path.join(data_dir("sf0.01"), "ratings.parquet"))
+    labelled = splits.temporal_split(df, cohorts="hash")
+    per_user = labelled.groupBy("user_id").agg(F.collect_set("split").alias("s"))
+    # a user's held-out rows all belong to one cohort, and every user keeps training rows
+    assert per_user.where(F.array_contains("s", "validation") & F.array_contains("s", "test")).count() == 0
+    assert per_user.where(~F.array_contains("s", "train")).count() == 0
+    paths = recommend.write_splits(labelled, scratch, single_file=False)
+    back = recommend.read_splits(spark, paths)
+    assert back.count() == df.count()
+    for path in paths.values():
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                ids = [r["user_id"] for r in spark.read.parquet(os.path.join(path, f)).collect()]
+                assert ids == sorted(ids)

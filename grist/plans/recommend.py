@@ -23,7 +23,7 @@ def labelled_ratings(spark: SparkSession, data_dir: str, materialize: bool = Fal
     Jobs that use several splits of the result (train for scoring, held-out rows for
     truth) pass ``materialize=True``: the labelled rows are then written once as a table
     in the session's checkpoint folder, so the per-user window runs once instead of once
-    per branch, and lineage is cut (a lost executor does not recompute the window).
+    per branch, and lineage is cut (a lost executor does not recompute the ranking).
     """
     labelled = splits.temporal_split(read_table(spark, data_dir, "ratings"))
     return materialize_table(labelled, "labelled-ratings") if materialize else labelled
@@ -31,7 +31,7 @@ def labelled_ratings(spark: SparkSession, data_dir: str, materialize: bool = Fal
 
 def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = True) -> dict[str, str]:
     """Write train, validation and test as three Parquet datasets ``<out_dir>/split=<name>``
-    in one job (the labelling window runs once), replacing earlier output, each sorted by
+    in one job (the labelling runs once), replacing earlier output, each sorted by
     user id.
 
     ``single_file`` writes each dataset as one part file, for tools that expect that;

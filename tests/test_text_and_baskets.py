@@ -1,5 +1,7 @@
 """Word counts, title parsing and basket co-occurrence on small hand-made tables."""
 
+import pytest
+
 from grist.operators import baskets, text
 
 
@@ -83,3 +85,40 @@ def test_top_partner_matches_brute_force(spark):
             expected[a] = (b, n)
     got = {r["item"]: (r["other"], r["n"]) for r in baskets.top_cooccurring_item(_rows(spark, data)).collect()}
     assert got == expected
+
+
+def _brute_best(data):
+    import itertools
+
+    baskets_by_key = {}
+    for u, d, i in data:
+        baskets_by_key.setdefault((u, d), set()).add(i)
+    counts = {}
+    for items in baskets_by_key.values():
+        for a, b in itertools.permutations(items, 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    best = {}
+    for (a, b), n in counts.items():
+        cur = best.get(a)
+        if cur is None or n > cur[1] or (n == cur[1] and b < cur[0]):
+            best[a] = (b, n)
+    return best
+
+
+@pytest.mark.parametrize("seed", [8, 9, 10])
+def test_heavy_baskets_give_the_same_partners(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    data = [(f"u{rng.randrange(8)}", f"d{rng.randrange(3)}", f"i{rng.randrange(30)}") for _ in range(150)]
+    # three oversized baskets sharing some items, and a copy of one of them
+    data += [("hot", "d0", f"i{k}") for k in range(0, 30, 2)]
+    data += [("hot", "d1", f"i{k}") for k in range(0, 30, 3)]
+    data += [("hot", "d2", f"i{k}") for k in range(5, 25)]
+    data += [("hot2", "d2", f"i{k}") for k in range(5, 25)]
+    data += [("hot", "d0", "x-only-heavy"), ("hot", "d0", "i0")]
+    rows = _rows(spark, data)
+    expected = _brute_best(data)
+    for threshold in (3, 6, 12, 10000):
+        got = {r["item"]: (r["other"], r["n"]) for r in baskets.top_cooccurring_item(rows, heavy_items=threshold).collect()}
+        assert got == expected, threshold

@@ -8,21 +8,12 @@ continues where the last committed micro-batch ended.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from grist.operators import baskets, climate, text
 from grist.streaming.incremental import latest_per_key, read_batches, run_to_table
 
-# The per-basket state function runs in Python workers; ship this module's functions by
-# value so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ---- word count ---------------------------------------------------------------------------
 
 def start_word_count(lines: DataFrame, table_dir: str, checkpoint_dir: str, text_col: str = "value", **trigger):
@@ -70,43 +61,19 @@ def read_max_temperature_range(spark: SparkSession, table_dir: str) -> DataFrame
 
 # ---- basket partners ----------------------------------------------------------------------
 
-PAIR_SCHEMA = "item STRING, other STRING"
-BASKET_STATE_SCHEMA = "items ARRAY<STRING>"
-
-
-def _new_basket_pairs(key, frames, state):
-    """Ordered pairs made by items new to a basket: (new, seen or new) and (seen, new).
-    The basket's distinct items so far are its state, so each pair of a basket is emitted
-    exactly once, in the batch where its later item arrives."""
-    seen = set(state.get[0]) if state.exists else set()
-    arrived = set()
-    for frame in frames:
-        arrived.update(frame["item"].tolist())
-    new = arrived - seen
-    items, others = [], []
-    for x in new:
-        for y in seen:
-            items += [x, y]
-            others += [y, x]
-        for y in new:
-            if x != y:
-                items.append(x)
-                others.append(y)
-    if new:
-        state.update((sorted(seen | new),))
-    yield pd.DataFrame({"item": items, "other": others}, columns=["item", "other"])
+BASKET_ROW_SCHEMA = "user_id STRING, date STRING, item STRING"
 
 
 def start_top_cooccurring_item(rows: DataFrame, table_dir: str, checkpoint_dir: str, **trigger):
-    """Each basket keeps its distinct items as streaming state; new pairs are appended to
-    the result table, so rows of one basket may arrive in any batches."""
-    pairs = rows.groupBy("user_id", "date").applyInPandasWithState(
-        _new_basket_pairs, PAIR_SCHEMA, BASKET_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return run_to_table(pairs, table_dir, checkpoint_dir, "append", **trigger)
+    """Keep the distinct (basket, item) rows seen so far: streaming deduplication holds
+    every basket item once in its state and appends only rows new to their basket, so
+    rows of one basket may arrive in any batches and a repeated item counts once."""
+    distinct = rows.dropDuplicates(["user_id", "date", "item"])
+    return run_to_table(distinct, table_dir, checkpoint_dir, "append", **trigger)
 
 
 def read_top_cooccurring_item(spark: SparkSession, table_dir: str) -> DataFrame:
-    pairs = read_batches(spark, table_dir, PAIR_SCHEMA)
-    counts = pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
-    return baskets.best_partner(counts)
+    """Best partners over all basket items so far, with the batch job's handling of
+    oversized baskets."""
+    items = read_batches(spark, table_dir, BASKET_ROW_SCHEMA).drop("batch_id")
+    return baskets.top_cooccurring_item(items)

@@ -27,21 +27,19 @@ def write_filtered_clustered(df: DataFrame, path: str, where: Column, keys: Sequ
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: str, files_per_value: int = 8, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: str, files: int | None = None, mode: str = "overwrite"
 ) -> None:
     """One directory per value of ``partition_by``.
 
-    Rows are spread over up to ``files_per_value`` writer tasks per value, using a hash
-    of the whole row, so a value holding a large share of the rows does not end up in a
-    single task. The spread is deterministic, so a retried task writes the same rows.
+    Rows are range-partitioned on the value, then on a hash of the whole row: Spark
+    samples the data to cut the ranges, so rare values share a writer task (one file per
+    value in it) while a value holding a large share of the rows is cut across several
+    tasks. The cut is deterministic, so a retried task writes the same rows.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
-    (
-        df.repartition(F.col(partition_by), spread)
-        .write.mode(mode)
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    keys = [F.col(partition_by).asc_nulls_first(), tiebreak]
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    ranged.write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "overwrite", files: int | None = None) -> None:

@@ -45,11 +45,13 @@ def test_partitioned_layout_round_trips_names_and_prunes(spark, scratch):
         spark.createDataFrame([("Brian ", "T", 1, 1.0, 1, 1, False, True), ("007", "U", 1, 1.0, 1, 1, False, True),
                                (None, "V", 1, 1.0, 1, 1, False, True)], PEOPLE)
     )
-    sinks.write_partitioned(people, scratch, "first_name", files_per_value=3)
+    sinks.write_partitioned(people, scratch, "first_name", files=6)
     back = spark.read.schema(PEOPLE).parquet(scratch).select(*people.columns)
     assert dict(back.dtypes)["first_name"] == "string"
     assert back.exceptAll(people).count() == 0 and people.exceptAll(back).count() == 0
     brian = back.where(F.col("first_name") == "Brian")
+    spread = back.groupBy("first_name").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert spread.where("n > 1").count() >= 1  # the most common name spans several files
     read = [r[0] for r in brian.select(F.col("_metadata.file_path")).distinct().collect()]
     assert read and all("first_name=Brian/" in f for f in read)
     plan = brian._jdf.queryExecution().executedPlan().toString()

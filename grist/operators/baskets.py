@@ -45,11 +45,14 @@ def top_cooccurring_item(
     is heavy, which one small aggregate decides, the plain pair-count plan runs.
     """
     items = basket_items(rows, basket_cols, item).withColumnRenamed(item, "item")
-    sizes = items.groupBy(*basket_cols).agg(F.count(F.lit(1)).alias("_m"))
-    heavy = sizes.where(F.col("_m") > heavy_items)
-    if heavy.isEmpty():
+    # A basket's row count bounds its distinct items, and counting rows combines map-side,
+    # so the usual case (no basket near the limit) is settled by one cheap aggregate.
+    row_counts = rows.groupBy(*basket_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    if row_counts.where(F.col("_rows") > heavy_items).isEmpty():
         return best_partner(item_pair_counts(items, basket_cols, "item"))
-    return _partners_with_heavy_baskets(items, heavy.select(*basket_cols), basket_cols)
+    sizes = items.groupBy(*basket_cols).agg(F.count(F.lit(1)).alias("_m"))
+    heavy = sizes.where(F.col("_m") > heavy_items).select(*basket_cols)
+    return _partners_with_heavy_baskets(items, heavy, basket_cols)
 
 
 def _partners_with_heavy_baskets(items: DataFrame, heavy: DataFrame, basket_cols: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@ MERSENNE_31 = 2147483647
 
 
 def stable_key(col: Column) -> Column:
-    """An integer in [0, 2^28) from the first seven hex digits of md5 of the value's text.
+    """An integer in [0, 2^28) from the first seven hex digits of md5 of the value's text,
+    for keys that are not integers.
 
     Unlike Spark's internal hashes, md5 is available in every SQL engine, so results that
     depend on it can be checked independently.
@@ -20,6 +21,11 @@ def stable_key(col: Column) -> Column:
     return F.conv(F.substring(F.md5(col.cast("string")), 1, 7), 16, 10).cast("bigint")
 
 
+def integer_key(col: Column) -> Column:
+    """An integer id reduced modulo 2^31 - 1: distinct ids below the modulus stay distinct."""
+    return F.pmod(col.cast("bigint"), F.lit(MERSENNE_31))
+
+
 def hash_family(num_perm: int, seed: int) -> list[tuple[int, int]]:
     """``num_perm`` (a, b) pairs with 1 <= a < p and 0 <= b < p, drawn from ``seed``."""
     rng = random.Random(seed)
@@ -27,7 +33,7 @@ def hash_family(num_perm: int, seed: int) -> list[tuple[int, int]]:
 
 
 def universal_hash(x: Column, a: int, b: int) -> Column:
-    """(a * x + b) mod (2^31 - 1) for 0 <= x < 2^28; the product stays below 2^63."""
+    """(a * x + b) mod (2^31 - 1) for 0 <= x < 2^31 - 1; the product stays below 2^62."""
     return F.pmod(F.lit(a) * x + F.lit(b), F.lit(MERSENNE_31))
 
 

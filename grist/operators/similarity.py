@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grist.functions.hashing import hash_family, stable_key, universal_hash, unit_interval
+from grist.functions.hashing import hash_family, integer_key, universal_hash, unit_interval
 
 
 def user_item_sets(ratings: DataFrame, min_items: int = 100, user: str = "user_id", item: str = "movie_id") -> DataFrame:
@@ -31,14 +31,14 @@ def user_item_sets(ratings: DataFrame, min_items: int = 100, user: str = "user_i
 
 
 def item_keys(ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """(user, x) where x is the item's stable integer key (below 2^28)."""
-    return ratings.select(F.col(user), stable_key(F.col(item)).alias("_x"))
+    """(user, x) where x is the item id reduced modulo 2^31 - 1, the hash family's domain."""
+    return ratings.select(F.col(user), integer_key(F.col(item)).alias("_x"))
 
 
 def minhash_signatures(ratings: DataFrame, num_perm: int = 30, seed: int = 1, user: str = "user_id", item: str = "movie_id") -> DataFrame:
     """Per user, the minimum of each of ``num_perm`` seeded hash functions over their items.
 
-    h_j(x) = (a_j x + b_j) mod (2^31 - 1) on the item's stable key x. All minima are plain
+    h_j(x) = (a_j x + b_j) mod (2^31 - 1) on the item id x (reduced modulo 2^31 - 1). All minima are plain
     ``min`` aggregates of one grouping, so they combine inside each task before the shuffle
     and no (user, item, function) rows are materialised.
     """

@@ -94,7 +94,7 @@ def _family_values(num_perm: int, seed: int) -> str:
     return ", ".join(f"({j}, {a}, {b})" for j, (a, b) in enumerate(hash_family(num_perm, seed)))
 
 
-_ITEM_KEY = "('0x' || substring(md5(CAST(movie_id AS VARCHAR)), 1, 7))::BIGINT"
+_ITEM_KEY = "((movie_id % 2147483647) + 2147483647) % 2147483647"
 
 USER_ITEM_SETS_SQL = """
 SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movie_ids, CAST(count(DISTINCT movie_id) AS INTEGER) AS n_items

@@ -84,3 +84,22 @@ def test_grid_search_selects_lowest_rmse(spark, low_rank):
     for r in rows:
         for m in ("map", "map_at_k", "precision_at_k", "ndcg_at_k", "recall_at_k"):
             assert 0.0 <= r[m] <= 1.0
+
+
+def test_train_from_path_and_evaluate_saved_model(spark, low_rank, scratch):
+    from grist.plans import als as jobs
+
+    train, held = low_rank
+    train_path, valid_path, test_path = (f"{scratch}/{n}" for n in ("train", "validation", "test"))
+    train.write.parquet(train_path)
+    held.where("user_id % 2 = 0").write.parquet(valid_path)
+    held.where("user_id % 2 = 1").write.parquet(test_path)
+    model_path = f"{scratch}/model"
+    seconds = jobs.train_and_save(spark, train_path, model_path)
+    assert seconds > 0
+    report = {r["split"]: r for r in jobs.evaluate_als_from(spark, model_path, valid_path, test_path, k=10).collect()}
+    assert set(report) == {"validation", "test"}
+    assert report["validation"]["n_users"] == 20 and report["test"]["n_users"] == 20
+    for r in report.values():
+        for m in ("map_at_k", "ndcg_at_k", "precision_at_k"):
+            assert 0.0 <= r[m] <= 1.0

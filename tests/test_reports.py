@@ -103,3 +103,21 @@ def test_term_stats_and_popularity(spark):
 def test_global_counts(spark):
     df = spark.createDataFrame([(1, 10), (1, 10), (2, 11)], "user_id long, movie_id long")
     assert tuple(relational.global_counts(df, ["user_id", "movie_id"]).first()) == (3, 2, 2)
+
+
+def test_first_people_names_match_sql_on_real_tables(spark):
+    import os
+
+    from grist.plans import reports as jobs
+    from tests.conftest import data_dir, duck
+
+    for folder in ("odd", "sf0.01"):
+        path = data_dir(folder)
+        rows = jobs.first_people_by_name(spark, path).collect()
+        expected = duck(path).execute(
+            "SELECT last_name, first_name FROM people ORDER BY last_name NULLS FIRST, first_name NULLS FIRST LIMIT 5"
+        ).fetchall()
+        assert sorted(((r["last_name"], r["first_name"]) for r in rows), key=str) == sorted(expected, key=str)
+        people = spark.read.parquet(os.path.join(path, "people.parquet"))
+        got = spark.createDataFrame(rows, people.schema)
+        assert got.exceptAll(people).count() == 0

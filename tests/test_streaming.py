@@ -55,3 +55,18 @@ def test_stream_with_restart_equals_batch(spark, scratch, case):
     assert got.columns == expected.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert len({d for d in os.listdir(result) if d.startswith("batch_id=")}) >= 6
+
+
+def test_stream_with_rocksdb_state_store(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        name, start, read, batch = CASES["top_cooccurring_item"]
+        table = _table(spark, name)
+        incoming, result, ckpt = (os.path.join(scratch, p) for p in ("incoming", "result", "checkpoint"))
+        _deliver(table, incoming, 4, 3)
+        start(read_folder_stream(spark, incoming, name, 2), result, ckpt)
+        assert_same_rows([tuple(r) for r in read(spark, result).collect()], [tuple(r) for r in batch(table).collect()])
+    finally:
+        spark.conf.set(key, previous)

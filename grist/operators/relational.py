@@ -98,3 +98,10 @@ def map_sum(df: DataFrame, expr: Column, name: str = "total") -> DataFrame:
 def set_intersection_size(a: Column, b: Column) -> Column:
     """Number of members two array-valued sets share."""
     return F.size(F.array_intersect(a, b))
+
+
+def ranked_list_per_group(df: DataFrame, key: str, item: str, rank: str, name: str | None = None) -> DataFrame:
+    """Each group's items as one array in rank order, ties by item. Meant for lists that are
+    bounded by construction (a top-k per group); long-form rows suit anything larger."""
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(rank).alias("r"), F.col(item).alias("i"))))
+    return df.groupBy(key).agg(F.transform(ordered, lambda s: s["i"]).alias(name or f"{item}s"))

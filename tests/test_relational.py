@@ -46,3 +46,9 @@ def test_untyped_csv_and_single_file(spark, scratch):
     parts = [f for f in os.listdir(out) if f.endswith(".parquet")]
     assert len(parts) == 1
     assert [r["id"] for r in spark.read.parquet(out).collect()] == list(range(100))
+
+
+def test_ranked_list_per_group(spark):
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 1, "z")], "u int, rank int, item string")
+    got = {r["u"]: r["items"] for r in relational.ranked_list_per_group(df, "u", "item", "rank").collect()}
+    assert got == {1: ["a", "b", "c"], 2: ["z"]}

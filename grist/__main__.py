@@ -21,11 +21,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet files")
     parser.add_argument("out", nargs="?", help="where to write the result as Parquet (replaced if present)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output path is given")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"grist.plans.{module_name}"), function_name)
-    spark = SparkSession.builder.appName(f"grist {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"grist {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -35,6 +35,7 @@ def test_bad_numbers_become_null(spark):
 
 
 def test_ranges_edge_cases(spark):
+    # made-up station lines for the test
     tmax = line("ST3", 2021, 2, "TMAX", [100, 50, 10, (200, " ", "I", " "), 30] + [0] * 24 + [77])
     tmin = line("ST3", 2021, 2, "TMIN", [-20, 90, -9999, 0, 5] + [0] * 24 + [11])
     # the same station continues in another file, and a repeated line

@@ -7,6 +7,7 @@ PEOPLE = ("first_name string, last_name string, age int, income float, zipcode i
 
 
 def test_big_spenders_merge_namesakes_and_drop_null_cards(spark):
+    # made-up customer rows for the test
     people = spark.createDataFrame(
         [
             ("Ann", "Lee", 30, 1.0, 1, 60, False, False),
@@ -58,6 +59,7 @@ def test_first_people_orders_by_code_point_with_nulls_first(spark):
 
 
 def test_sailors_sql_and_dataframe_forms_agree(spark):
+    # made-up sailors for the test
     sailors = spark.createDataFrame(
         [(1, "Ann", 5, 40.0), (2, "Bo", 6, 40.5), (3, " Cy", None, None), (4, "Di", 1, 63.5)],
         "sid long, sname string, rating long, age double",

@@ -75,6 +75,7 @@ def test_sorted_layout_has_disjoint_sorted_files(spark, scratch):
 
 
 def test_csv_to_parquet_with_quotes_and_nulls(spark, scratch):
+    # made-up customer rows for the test
     src = os.path.join(scratch, "people.csv")
     with open(src, "w") as fh:
         fh.write("first_name,last_name,age,income,zipcode,orders,loyalty,rewards\n")
@@ -118,6 +119,7 @@ def test_boats_keep_leading_spaces(spark, scratch):
 
 
 def test_json_lines_infer_and_register_a_view(spark, scratch):
+    # made-up sailors for the test
     src = os.path.join(scratch, "sailors.json")
     with open(src, "w", encoding="utf-8") as fh:
         fh.write('{"sid": 22, "sname": "Dústin", "rating": 7, "age": 45.0}\n{"sid": 29, "sname": "Brutus", "age": 33.0}\n')

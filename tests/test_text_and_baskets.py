@@ -41,6 +41,7 @@ def _rows(spark, rows):
 
 
 def test_pair_counts_dedupe_items_and_skip_single_baskets(spark):
+    # made-up shopping baskets for the test
     rows = _rows(spark, [
         ("u1", "d1", "milk"), ("u1", "d1", "milk"), ("u1", "d1", "bread"),
         ("u2", "d1", "milk"), ("u2", "d1", "bread"), ("u2", "d1", "eggs"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grist.functions.hashing import hash_family, integer_key, universal_hash, unit_interval
+from grist.session import materialize as materialize_table
 
 
 def user_item_sets(ratings: DataFrame, min_items: int = 100, user: str = "user_id", item: str = "movie_id") -> DataFrame:
@@ -30,6 +31,13 @@ def user_item_sets(ratings: DataFrame, min_items: int = 100, user: str = "user_i
     )
 
 
+def heavy_user_items(ratings: DataFrame, min_items: int = 100, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """Distinct (user, item) rows of the users with more than ``min_items`` distinct items."""
+    distinct = ratings.select(user, item).distinct()
+    heavy = distinct.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_items)
+    return distinct.join(heavy.select(user), user, "left_semi")
+
+
 def item_keys(ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
     """(user, x) where x is the item id reduced modulo 2^31 - 1, the hash family's domain."""
     return ratings.select(F.col(user), integer_key(F.col(item)).alias("_x"))
@@ -101,18 +109,31 @@ def pair_overlap(pairs: DataFrame, ratings: DataFrame, user: str = "user_id", it
 def lsh_candidate_pairs(ratings: DataFrame, min_items: int = 100, num_perm: int = 30, bands: int = 6, seed: int = 1) -> DataFrame:
     """Candidate pairs of users with more than ``min_items`` items whose ``num_perm``-value
     signatures agree on a whole band (``bands`` bands)."""
-    heavy = user_item_sets(ratings, min_items).select("user_id")
-    sig = minhash_signatures(ratings.join(heavy, "user_id", "left_semi"), num_perm, seed)
+    sig = minhash_signatures(heavy_user_items(ratings, min_items), num_perm, seed)
     return band_candidates(sig, bands, num_perm // bands)
 
 
-def jaccard_similarity_join(ratings: DataFrame, max_distance: float = 0.9, tables: int = 5, min_items: int = 100, seed: int = 7) -> DataFrame:
+def jaccard_similarity_join(
+    ratings: DataFrame,
+    max_distance: float = 0.9,
+    tables: int = 5,
+    min_items: int = 100,
+    seed: int = 7,
+    materialize: bool = False,
+) -> DataFrame:
     """Pairs of heavy users with exact Jaccard distance strictly below ``max_distance``,
     among candidates that share the minimum of at least one of ``tables`` hash functions
-    (a pair of similarity s is missed with probability (1 - s)^tables)."""
-    heavy_ratings = ratings.join(user_item_sets(ratings, min_items).select("user_id"), "user_id", "left_semi")
-    candidates = band_candidates(minhash_signatures(heavy_ratings, tables, seed), tables, 1)
-    scored = pair_overlap(candidates, heavy_ratings)
+    (a pair of similarity s is missed with probability (1 - s)^tables).
+
+    The heavy users' distinct items feed both the signatures and the exact overlaps;
+    with ``materialize`` they are written once under the checkpoint folder and read back
+    instead of being derived from the ratings for each use.
+    """
+    items = heavy_user_items(ratings, min_items)
+    if materialize:
+        items = materialize_table(items, "heavy-user-items")
+    candidates = band_candidates(minhash_signatures(items, tables, seed), tables, 1)
+    scored = pair_overlap(candidates, items)
     return scored.select("a", "b", (F.lit(1.0) - F.col("jaccard")).alias("distance"), "overlap", "jaccard").where(
         F.col("distance") < F.lit(max_distance)
     )

@@ -41,14 +41,15 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of heavy users within Jaccard distance 0.9, from 5 one-hash tables."""
-    return similarity.jaccard_similarity_join(read_table(spark, data_dir, "ratings"), 0.9, 5, MIN_ITEMS).select("a", "b", "distance")
+    ratings = read_table(spark, data_dir, "ratings")
+    return similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS, materialize=True).select("a", "b", "distance")
 
 
 def top_similar_pairs_to(spark: SparkSession, ratings_path: str, out_path: str, k: int = 100) -> DataFrame:
     """Read ratings from ``ratings_path``, find the ``k`` most similar heavy-user pairs by
     Jaccard similarity, write them as Parquet at ``out_path`` and return them."""
     ratings = spark.read.parquet(ratings_path)
-    pairs = similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS), k, "jaccard")
+    pairs = similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS, materialize=True), k, "jaccard")
     write_parquet(pairs, out_path)
     return spark.read.parquet(out_path)
 
@@ -56,7 +57,7 @@ def top_similar_pairs_to(spark: SparkSession, ratings_path: str, out_path: str,
 def top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most similar pairs of heavy users by Jaccard similarity."""
     ratings = read_table(spark, data_dir, "ratings")
-    return similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS), 100, "jaccard")
+    return similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS, materialize=True), 100, "jaccard")
 
 
 def top_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

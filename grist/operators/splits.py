@@ -60,8 +60,8 @@ def temporal_split(
     assigns cohorts by a hash of the id instead, for sparse or string ids.
 
     n is a scalar subquery, so it stays inside the plan. The percent rank comes from
-    :func:`time_percent_rank` (``time`` must be numeric, such as epoch seconds) and is
-    joined back on (user, time).
+    :func:`time_percent_rank` (``time`` must be numeric, such as epoch seconds), over the
+    cohort users' rows only, and is joined back on (user, time).
     """
     if cohorts == "id":
         third = ratings.select(F.count_distinct(user) / F.lit(3.0)).scalar()
@@ -74,7 +74,11 @@ def temporal_split(
         in_test = u >= F.lit(2 / 3)
     else:
         raise ValueError(f"unknown cohorts: {cohorts}")
-    ranks = time_percent_rank(ratings, user, time, bucket_width)
+    # Only cohort users can have held-out rows, so only their rows are ranked; the
+    # middle cohort goes to train without a shuffle.
+    cohort = F.coalesce(in_valid | in_test, F.lit(False))
+    ranked = ratings.where(cohort)
+    ranks = time_percent_rank(ranked, user, time, bucket_width)
     latest = F.col("p") > F.lit(train_fraction)
     split = (
         F.when(in_valid & latest, F.lit("validation"))
@@ -83,7 +87,9 @@ def temporal_split(
     )
     r = ranks.withColumnsRenamed({user: "_u", time: "_t"})
     on = (F.col(user) == F.col("_u")) & F.col(time).eqNullSafe(F.col("_t"))
-    return ratings.join(r, on).select(*ratings.columns, split.alias("split"))
+    held = ranked.join(r, on).select(*ratings.columns, split.alias("split"))
+    rest = ratings.where(~cohort).select(*ratings.columns, F.lit("train").alias("split"))
+    return held.unionByName(rest)
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.2, 0.2), seed: int = 42, names: Sequence[str] = SPLITS) -> DataFrame:

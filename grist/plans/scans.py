@@ -10,7 +10,7 @@ BOATS_CSV_SCHEMA = "bid INT, bname STRING, color STRING"
 TRACKS_CSV_SCHEMA = "trackID STRING, title STRING, release STRING, year INT, duration FLOAT, artistID STRING"
 
 
-def sailors_from_json(spark: SparkSession, path: str, view: str = "sailors") -> DataFrame:
+def sailors_from_json(spark: SparkSession, path: str, view: str = "sailors_json") -> DataFrame:
     """Sailors from JSON lines with an inferred schema, registered as the SQL view ``view``."""
     sailors = read_json_lines(spark, path)
     sailors.createOrReplaceTempView(view)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grist.functions.hashing import unit_interval
@@ -12,6 +12,30 @@ from grist.functions.hashing import unit_interval
 SPLITS = ("train", "validation", "test")
 
 
+# Bucket of rows without a time: sorts before every real bucket, as NULL times sort first.
+_NULL_BUCKET = -(2**63)
+
+
+def _time_buckets(df: DataFrame, time: str, bucket_width: int) -> DataFrame:
+    bucket = F.coalesce(F.floor(F.col(time) / F.lit(bucket_width)).cast("bigint"), F.lit(_NULL_BUCKET))
+    return df.withColumn("_bucket", bucket)
+
+
+def _bucket_prefix(bucket_counts: DataFrame, user: str) -> DataFrame:
+    """Per (user, bucket): rows in the user's earlier buckets, and the user's row count.
+    One row per bucket a user spans, so the per-user window stays short."""
+    earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return bucket_counts.select(
+        user, "_bucket",
+        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_below_buckets"),
+        F.sum("_bc").over(Window.partitionBy(user)).alias("_m"),
+    )
+
+
+def _percent(below: Column) -> Column:
+    return F.when(F.col("_m") > 1, below.cast("double") / (F.col("_m") - 1).cast("double")).otherwise(F.lit(0.0))
+
+
 def time_percent_rank(
     ratings: DataFrame, user: str = "user_id", time: str = "rated_at", bucket_width: int = 86400
 ) -> DataFrame:
@@ -20,27 +44,45 @@ def time_percent_rank(
     (p = 0 when m = 1). Repeated rows are counted.
 
     Computed without sorting any user's rows in one task, so a user holding a large share
-    of all rows stays parallel. Rows are first counted per (user, time). Times fall into
-    buckets of ``bucket_width``; a running count inside each (user, bucket) sorts at most
-    ``bucket_width`` distinct times, and a running count over each user's bucket totals
-    sorts at most one row per bucket the user spans. Their sum is r - 1.
+    of all rows stays parallel. Rows are first counted per (user, time), which also folds
+    copies of a row into one. Times fall into buckets of ``bucket_width``; a running count
+    inside each (user, bucket) sorts at most ``bucket_width`` distinct times, and a running
+    count over each user's bucket totals sorts one row per bucket. Their sum is r - 1.
     """
-    keyed = ratings.select(user, time, F.floor(F.col(time) / F.lit(bucket_width)).alias("_bucket"))
+    keyed = _time_buckets(ratings.select(user, time), time, bucket_width)
     per_time = keyed.groupBy(user, "_bucket", time).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(user, "_bucket").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     in_bucket = per_time.withColumn("_below_in_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    buckets = per_time.groupBy(user, "_bucket").agg(F.sum("_c").alias("_bc"))
-    earlier = Window.partitionBy(user).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        user, "_bucket",
-        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_below_buckets"),
-        F.sum("_bc").over(Window.partitionBy(user)).alias("_m"),
-    )
-    below = F.col("_below_in_bucket") + F.col("_below_buckets")
-    p = F.when(F.col("_m") > 1, below.cast("double") / (F.col("_m") - 1).cast("double")).otherwise(F.lit(0.0))
-    b = buckets.withColumnsRenamed({user: "_bu", "_bucket": "_bb"})
-    on = (F.col(user) == F.col("_bu")) & F.col("_bucket").eqNullSafe(F.col("_bb"))
-    return in_bucket.join(b, on).select(user, time, p.alias("p"))
+    prefix = _bucket_prefix(per_time.groupBy(user, "_bucket").agg(F.sum("_c").alias("_bc")), user)
+    p = _percent(F.col("_below_in_bucket") + F.col("_below_buckets"))
+    return in_bucket.join(prefix, [user, "_bucket"]).select(user, time, p.alias("p"))
+
+
+def with_time_percent_rank(
+    rows: DataFrame,
+    user: str = "user_id",
+    time: str = "rated_at",
+    bucket_width: int = 86400,
+    max_bucket_rows: int = 2_000_000,
+) -> DataFrame:
+    """``rows`` with column p, the percent rank of :func:`time_percent_rank`.
+
+    Row counts per (user, bucket) are computed first (combined map-side). When no bucket
+    holds more than ``max_bucket_rows`` rows, each row is ranked inside its (user, bucket)
+    directly and the bucket prefix is joined on the same keys, so the rows are shuffled
+    once. Otherwise (copies or bursts of one user at one time) rows are folded per
+    (user, time) first and the ranks joined back.
+    """
+    keyed = _time_buckets(rows, time, bucket_width)
+    bucket_counts = keyed.groupBy(user, "_bucket").agg(F.count(F.lit(1)).alias("_bc"))
+    if bucket_counts.where(F.col("_bc") > max_bucket_rows).isEmpty():
+        w = Window.partitionBy(user, "_bucket").orderBy(time)
+        ranked = keyed.withColumn("_below_in_bucket", F.rank().over(w) - 1)
+        joined = ranked.join(_bucket_prefix(bucket_counts, user), [user, "_bucket"])
+        return joined.select(*rows.columns, _percent(F.col("_below_in_bucket") + F.col("_below_buckets")).alias("p"))
+    r = time_percent_rank(rows, user, time, bucket_width).withColumnsRenamed({user: "_u", time: "_t"})
+    on = (F.col(user) == F.col("_u")) & F.col(time).eqNullSafe(F.col("_t"))
+    return rows.join(r, on).select(*rows.columns, "p")
 
 
 def temporal_split(
@@ -60,8 +102,8 @@ def temporal_split(
     assigns cohorts by a hash of the id instead, for sparse or string ids.
 
     n is a scalar subquery, so it stays inside the plan. The percent rank comes from
-    :func:`time_percent_rank` (``time`` must be numeric, such as epoch seconds), over the
-    cohort users' rows only, and is joined back on (user, time).
+    :func:`with_time_percent_rank` (``time`` must be numeric, such as epoch seconds), over
+    the cohort users' rows only.
     """
     if cohorts == "id":
         third = ratings.select(F.count_distinct(user) / F.lit(3.0)).scalar()
@@ -77,17 +119,14 @@ def temporal_split(
     # Only cohort users can have held-out rows, so only their rows are ranked; the
     # middle cohort goes to train without a shuffle.
     cohort = F.coalesce(in_valid | in_test, F.lit(False))
-    ranked = ratings.where(cohort)
-    ranks = time_percent_rank(ranked, user, time, bucket_width)
+    ranked = with_time_percent_rank(ratings.where(cohort), user, time, bucket_width)
     latest = F.col("p") > F.lit(train_fraction)
     split = (
         F.when(in_valid & latest, F.lit("validation"))
         .when(in_test & latest, F.lit("test"))
         .otherwise(F.lit("train"))
     )
-    r = ranks.withColumnsRenamed({user: "_u", time: "_t"})
-    on = (F.col(user) == F.col("_u")) & F.col(time).eqNullSafe(F.col("_t"))
-    held = ranked.join(r, on).select(*ratings.columns, split.alias("split"))
+    held = ranked.select(*ratings.columns, split.alias("split"))
     rest = ratings.where(~cohort).select(*ratings.columns, F.lit("train").alias("split"))
     return held.unionByName(rest)
 

@@ -181,3 +181,22 @@ def test_hash_cohorts_and_parallel_split_files(spark, scratch):
             if f.endswith(".parquet"):
                 ids = [r["user_id"] for r in spark.read.parquet(os.path.join(path, f)).collect()]
                 assert ids == sorted(ids)
+
+
+@pytest.mark.parametrize("max_bucket_rows", [1, 5, 10**6])
+def test_row_percent_rank_both_paths_match_brute_force(spark, max_bucket_rows):
+    import random
+
+    rng = random.Random(4)
+    rows = [(u, rng.randrange(50), 3.0, rng.randrange(40)) for u in range(5) for _ in range(rng.randrange(1, 30))]
+    rows += [(9, 2, 3.0, 5)] * 25 + [(9, 1, 3.0, t) for t in range(60)]  # many copies of one row
+    df = spark.createDataFrame(rows, RATINGS)
+    got = splits.with_time_percent_rank(df, bucket_width=7, max_bucket_rows=max_bucket_rows).collect()
+    assert len(got) == len(rows)
+    times = {}
+    for u, _, _, t in rows:
+        times.setdefault(u, []).append(t)
+    for r in got:
+        ts = times[r["user_id"]]
+        expected = 0.0 if len(ts) == 1 else sum(1 for x in ts if x < r["rated_at"]) / (len(ts) - 1)
+        assert r["p"] == pytest.approx(expected, abs=1e-12)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grist.functions.hashing import hash_family
 from grist.operators import similarity
+from grist.session import materialize
 from grist.sources.sinks import write_parquet
 from grist.sources.tables import read_table
 
@@ -61,10 +62,13 @@ def top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred LSH candidate pairs sharing the most movies."""
+    """The hundred LSH candidate pairs sharing the most movies. The heavy users' distinct
+    movies are written once and feed both the signatures and the exact overlaps."""
     ratings = read_table(spark, data_dir, "ratings")
-    candidates = similarity.lsh_candidate_pairs(ratings, MIN_ITEMS, NUM_PERM, BANDS, SEED)
-    return similarity.top_pairs(similarity.pair_overlap(candidates, ratings), 100, "overlap")
+    items = materialize(similarity.heavy_user_items(ratings, MIN_ITEMS), "heavy-user-items")
+    signatures = similarity.minhash_signatures(items, NUM_PERM, SEED)
+    candidates = similarity.band_candidates(signatures, BANDS, NUM_PERM // BANDS)
+    return similarity.top_pairs(similarity.pair_overlap(candidates, items), 100, "overlap")
 
 
 def random_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def similar_vs_random_correlation(spark: SparkSession, data_dir: str) -> DataFra
     """Mean rating correlation of the most similar pairs against random pairs: per group,
     the number of pairs, how many have a defined correlation, and their mean."""
     ratings = read_table(spark, data_dir, "ratings")
-    similar = similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS), 100, "jaccard")
+    similar = similarity.top_pairs(similarity.jaccard_similarity_join(ratings, 0.9, 5, MIN_ITEMS, materialize=True), 100, "jaccard")
     pairs = similar.select(F.lit("similar").alias("group"), "a", "b").unionByName(
         similarity.random_user_pairs(ratings, 100, 42).select(F.lit("random").alias("group"), "a", "b")
     )

@@ -144,7 +144,9 @@ def top_pairs(scored: DataFrame, k: int = 100, by: str = "jaccard") -> DataFrame
     return scored.orderBy(F.col(by).desc(), "a", "b").limit(k).select("a", "b", "overlap", "jaccard")
 
 
-def pair_rating_correlation(pairs: DataFrame, ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
+def pair_rating_correlation(
+    pairs: DataFrame, ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating"
+) -> DataFrame:
     """Pearson correlation of two users' ratings over the items both rated.
 
     A user's rating of an item is the mean of their non-NULL ratings of it. corr is the

@@ -200,3 +200,12 @@ def test_row_percent_rank_both_paths_match_brute_force(spark, max_bucket_rows):
         ts = times[r["user_id"]]
         expected = 0.0 if len(ts) == 1 else sum(1 for x in ts if x < r["rated_at"]) / (len(ts) - 1)
         assert r["p"] == pytest.approx(expected, abs=1e-12)
+
+
+def test_first_item_reciprocal_rank(spark):
+    recs, truth = _metric_inputs(spark)
+    got = {r["user_id"]: r["rr"] for r in metrics.first_item_reciprocal_rank(truth, recs).collect()}
+    assert got == {1: 1.0, 2: 0.5}  # user 1's smallest true item 1 is first; user 2's item 5 is second
+    shared = spark.createDataFrame([(1, 9), (2, 3)], "rank int, movie_id long")
+    got = {r["user_id"]: r["rr"] for r in metrics.first_item_reciprocal_rank(truth, shared).collect()}
+    assert got == {1: 0.0, 2: 0.0}

@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,6 +220,30 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
     )
 
 
+def _whole_tiles(batches) -> Iterator[tuple[np.ndarray, ...]]:
+    """The sorted rows in chunks that end where a tile ends: each row's tile (counted within the
+    chunk), whether the tile compares a block with itself, and the row's other columns."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c).to_numpy() for c in ("key", "i", "j", "block", "id", "root", "n_shingles")]
+        columns.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), _U).reshape(batch.num_rows, -1))
+        held = columns if held is None else [np.concatenate(c) for c in zip(held, columns)]
+        new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in held[:3]], axis=0)) + 1
+        if len(new):
+            yield _tile_rows([c[: new[-1]] for c in held])
+            held = [c[new[-1] :] for c in held]
+    if held is not None:
+        yield _tile_rows(held)
+
+
+def _tile_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    key, i, j, *rest = columns
+    new = np.any([c[1:] != c[:-1] for c in (key, i, j)], axis=0)
+    return np.concatenate([[0], np.cumsum(new)]), i == j, *rest
+
+
 def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents from different groups that share a tile and pass the bit bound."""
     members = tiles.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -232,23 +255,30 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
     placed = (
         members.join(mixed, "key").withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "root")
         .join(sets, "id")
+        .select("key", "i", "j", "block", "id", "root", "n_shingles", "signature")
     )
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("n_shingles", kind="stable")
-        ids, root, n = (tile[c].to_numpy() for c in ("id", "root", "n_shingles"))
-        bits = np.frombuffer(b"".join(tile["signature"]), _U).reshape(len(ids), -1)
-        out = []
-        for k in range(len(ids) - 1):
-            to = np.searchsorted(n, n[k] * 100 // percent, "right")
-            near = np.bitwise_count(bits[k] ^ bits[k + 1 : to]).sum(axis=1) <= largest_difference(n[k] + n[k + 1 : to], percent)
-            hit = k + 1 + np.flatnonzero(near & (root[k + 1 : to] != root[k]))
-            out.append(np.stack([np.minimum(ids[k], ids[hit]), np.maximum(ids[k], ids[hit])], axis=1))
-        return pd.DataFrame(np.concatenate(out) if out else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    return placed.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    def compare(batches):
+        for tile, within, block, ids, root, n, bits in _whole_tiles(batches):
+            # Every row meets the row 1, 2, ... places further on in its tile, all at once. Rows
+            # are in order of size: once a partner is too large, all later ones are.
+            last = np.searchsorted(tile, tile, "right")
+            row, step = np.arange(len(tile)), 1
+            while len(row := row[(row + step < last[row])]):
+                other = row + step
+                fits = n[other] * percent <= n[row] * 100
+                row, other = row[fits], other[fits]
+                new = (root[row] != root[other]) & (within[row] | (block[row] != block[other]))
+                x, y = row[new], other[new]
+                near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
+                x, y = ids[x[near]], ids[y[near]]
+                yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                step += 1
+
+    rows = placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles")
+    return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
 def jaccard_groups(
@@ -268,8 +298,8 @@ def jaccard_groups(
     links = verify(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
     roots = materialize(components(links), "roots")
     rest = materialize(_across(tiles, sets, roots, percent), "rest")
-    if not rest.isEmpty():
-        roots = components(links.union(verify(rest)))
+    if not rest.isEmpty() and not (more := verify(rest)).isEmpty():
+        roots = components(links.union(more))
     return sets.join(roots, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id")
     )

@@ -4,13 +4,13 @@ Two documents link when the Jaccard similarity of their sets of word shingles re
 ``percent`` / 100. All links are found, without comparing all pairs:
 
 1. Sizes are cut into bands. The difference of two linked sets is bounded by their sizes, so
-   a set is dealt by hash into a few more parts than that bound, and linked sets agree on at
-   least one whole part: tiles are keyed by band, part number and the part's content.
+   a set is dealt by hash into a few more parts than that bound, and linked sets agree on
+   several whole parts: tiles are keyed by band, part number and the part's content.
 2. Inside a tile every document is first paired with the tile's smallest id only. A 1024-bit
    signature bounds each pair's overlap from above; pairs that pass are intersected exactly
    on sorted arrays. Most groups of copies become connected here, at a cost linear in them.
-3. Tiles that still hold documents of different groups are compared block by block with the
-   signatures, again followed by exact intersection.
+3. Only tiles that still hold documents of different groups are compared in full, large ones
+   block by block with the signatures. Pairs that meet in several tiles are checked as before.
 
 The result is one row per document; the links themselves are never listed within a group.
 """
@@ -31,7 +31,9 @@ from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
 BLOCK_ROWS = 1000
-SPARE_PARTS = 2
+SMALL_TILE = 64
+SPARE_PARTS = 4
+SHARED_TILES = 3  # linked documents share at least this many tiles
 _U = np.uint64
 
 
@@ -88,9 +90,10 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
     """Tile keys of the sets, as (row, key): linked sets share at least one key.
 
     A set belongs to the band of its size, and also to the next band when a larger partner
-    may lie there. With ``SPARE_PARTS`` more parts than needed, two linked sets agree on a
-    part that is not empty unless both have more empty parts than that; only such sets emit
-    keys for their empty parts.
+    may lie there. Linked sets differ in so few elements that ``SPARE_PARTS`` + 1 of their parts
+    agree. Empty parts are left out unless a set has more than two, so linked sets share
+    ``SHARED_TILES`` keys in any case. Sets that link only if equal emit as many keys of the
+    whole set.
     """
     sizes = np.diff(rows)
     bands = size_bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
@@ -117,10 +120,12 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
         filled = np.bincount(part, minlength=first[-1]) > 0
         owner = np.repeat(np.arange(len(used)), parts)
         empty = np.bincount(owner[~filled], minlength=len(used))
-        emit = filled | (empty > SPARE_PARTS)[owner]
+        emit = filled | (empty > SPARE_PARTS + 1 - SHARED_TILES)[owner]
         tile = (band[used][owner].astype(_U) << _U(32)) + _within(parts).astype(_U)
         key = mix(mix(low + _U(1)) + mix(high) * _U(3) + mix(tile) * _U(5))
         found.append((used[owner[emit]], key[emit]))
+        whole = np.flatnonzero(parts[owner] == 1)
+        found += [(used[owner[whole]], mix(key[whole] + _U(n))) for n in range(1, SHARED_TILES)]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, _U)
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
@@ -228,7 +233,8 @@ def _whole_tiles(batches) -> Iterator[tuple[np.ndarray, ...]]:
         if not batch.num_rows:
             continue
         columns = [batch.column(c).to_numpy() for c in ("key", "i", "j", "block", "id", "root", "n_shingles")]
-        columns.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), _U).reshape(batch.num_rows, -1))
+        signatures = b"".join(batch.column("signature").to_pylist()) if "signature" in batch.schema.names else b""
+        columns.append(np.frombuffer(signatures, _U).reshape(batch.num_rows, len(signatures) // batch.num_rows // 8))
         held = columns if held is None else [np.concatenate(c) for c in zip(held, columns)]
         new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in held[:3]], axis=0)) + 1
         if len(new):
@@ -245,15 +251,18 @@ def _tile_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 
 def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different groups that share a tile and pass the bit bound."""
+    """Pairs of documents from different groups that share enough tiles."""
     members = tiles.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = (
         members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
-        .where("x <> y").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        .where("x <> y").select("key", "n", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
     )
+    members = materialize(members.join(mixed, "key"), "members")
+    zero = [F.lit(0).alias(c) for c in ("i", "j", "block")]
+    small = members.where(F.col("n") <= SMALL_TILE).select("key", *zero, "id", "root", F.lit(0).alias("n_shingles"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (
-        members.join(mixed, "key").withColumn("block", block)
+    large = (
+        members.where(F.col("n") > SMALL_TILE).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "root")
         .join(sets, "id")
@@ -272,13 +281,22 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
                 row, other = row[fits], other[fits]
                 new = (root[row] != root[other]) & (within[row] | (block[row] != block[other]))
                 x, y = row[new], other[new]
-                near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
-                x, y = ids[x[near]], ids[y[near]]
+                if bits.shape[1]:
+                    near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
+                    x, y = x[near], y[near]
+                x, y = ids[x], ids[y]
                 yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
                 step += 1
 
-    rows = placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles")
-    return rows.mapInArrow(compare, "a long, b long").distinct()
+    def pairs(rows: DataFrame) -> DataFrame:
+        sorted_ = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles")
+        return sorted_.mapInArrow(compare, "a long, b long")
+
+    return _often(pairs(small).union(pairs(large)))
+
+
+def _often(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED_TILES).select("a", "b")
 
 
 def jaccard_groups(
@@ -295,7 +313,7 @@ def jaccard_groups(
     sets = materialize(shingle_sets(docs, shingle_words, id_col, text_col), "sets")
     tiles = materialize(_tiles(docs, shingle_words, percent, id_col, text_col), "tiles")
     verify = lambda pairs: materialize(_linked(pairs, docs, sets, shingle_words, percent, id_col, text_col), "links")
-    links = verify(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
+    links = verify(_often(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"))))
     roots = materialize(components(links), "roots")
     rest = materialize(_across(tiles, sets, roots, percent), "rest")
     if not rest.isEmpty() and not (more := verify(rest)).isEmpty():

@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 MERSENNE_31 = 2147483647
 
 
-def stable_key(col: Column) -> Column:
-    """An integer in [0, 2^28) from the first seven hex digits of md5 of the value's text,
-    for keys that are not integers.
-
-    Unlike Spark's internal hashes, md5 is available in every SQL engine, so results that
-    depend on it can be checked independently.
-    """
-    return F.conv(F.substring(F.md5(col.cast("string")), 1, 7), 16, 10).cast("bigint")
-
-
 def integer_key(col: Column) -> Column:
     """An integer id reduced modulo 2^31 - 1: distinct ids below the modulus stay distinct."""
     return F.pmod(col.cast("bigint"), F.lit(MERSENNE_31))

@@ -19,107 +19,23 @@ def basket_items(rows: DataFrame, basket_cols: Sequence[str] = ("user_id", "date
 def item_pair_counts(rows: DataFrame, basket_cols: Sequence[str] = ("user_id", "date"), item: str = "item") -> DataFrame:
     """For every ordered pair of different items, the number of baskets holding both.
 
-    Pairs are formed by an equi-join of the distinct basket items with themselves on the
-    basket key (adaptive execution splits an oversized basket partition), and counted with
-    an aggregate that combines partial counts before its shuffle.
+    Each unordered pair is formed once, by an equi-join of the distinct basket items with
+    themselves on the basket key (adaptive execution splits a crowded basket), counted with
+    partial counts before the shuffle, and then listed in both orders.
     """
     items = basket_items(rows, basket_cols, item)
     left = items.select(*basket_cols, F.col(item).alias("item"))
     right = items.select(*basket_cols, F.col(item).alias("other"))
-    pairs = left.join(right, list(basket_cols)).where(F.col("item") != F.col("other"))
-    return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
+    pairs = left.join(right, list(basket_cols)).where(F.col("item") < F.col("other"))
+    counts = pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    return counts.select(F.inline(both), "n")
 
 
-def top_cooccurring_item(
-    rows: DataFrame,
-    basket_cols: Sequence[str] = ("user_id", "date"),
-    item: str = "item",
-    heavy_items: int = 5000,
-) -> DataFrame:
+def top_cooccurring_item(rows: DataFrame, basket_cols: Sequence[str] = ("user_id", "date"), item: str = "item") -> DataFrame:
     """Each item's most frequent basket partner, ties to the smallest partner name.
-    Items only ever bought alone have no pair and are absent.
-
-    Baskets with at most ``heavy_items`` distinct items contribute through their pair
-    counts. A basket with more (a hot key) is never expanded into its pairs, which grow
-    with the square of its size: see :func:`_partners_with_heavy_baskets`. When no basket
-    is heavy, which one small aggregate decides, the plain pair-count plan runs.
-    """
-    items = basket_items(rows, basket_cols, item).withColumnRenamed(item, "item")
-    # A basket's row count bounds its distinct items, and counting rows combines map-side,
-    # so the usual case (no basket near the limit) is settled by one cheap aggregate.
-    row_counts = rows.groupBy(*basket_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    if row_counts.where(F.col("_rows") > heavy_items).isEmpty():
-        return best_partner(item_pair_counts(items, basket_cols, "item"))
-    sizes = items.groupBy(*basket_cols).agg(F.count(F.lit(1)).alias("_m"))
-    heavy = sizes.where(F.col("_m") > heavy_items).select(*basket_cols)
-    return _partners_with_heavy_baskets(items, heavy, basket_cols)
-
-
-def _partners_with_heavy_baskets(items: DataFrame, heavy: DataFrame, basket_cols: Sequence[str]) -> DataFrame:
-    """Exact best partners when some baskets are too large to expand into pairs.
-
-    The count for (a, b) is L(a, b), from pairs of light baskets, plus H(a, b), the number
-    of heavy baskets holding both. Let S(a) be the sorted heavy baskets of item a; then
-    H(a, b) = |S(a) and S(b)|, so items with equal S form one class. For each class, the
-    best other class (most shared heavy baskets, then smallest member name) comes from a
-    join of classes on their heavy baskets: its size grows with the number of distinct
-    membership patterns, not with the basket sizes. The winner for a is then the best of
-    (i) its light partners, scored L + H, and (ii) the best heavy-only partner b_H, scored
-    L(a, b_H) + H(a, b_H). Any other partner without light pairs scores at most H(a, b_H)
-    and loses the name tie-break to b_H, so the result is exact.
-    """
-    key = F.struct(*[F.col(c) for c in basket_cols])
-    in_heavy = items.join(heavy, list(basket_cols), "left_semi").select("item", key.alias("_hb"))
-    light = items.join(heavy, list(basket_cols), "left_anti")
-    light_counts = item_pair_counts(light, basket_cols, "item")
-
-    signature = in_heavy.groupBy("item").agg(F.array_sort(F.collect_list("_hb")).alias("_s"))
-    first = signature.groupBy("_s").agg(F.min("item").alias("_m1"))
-    second = (
-        signature.join(first, "_s").where(F.col("item") != F.col("_m1"))
-        .groupBy("_s").agg(F.min("item").alias("_m2"))
-    )
-    classes = first.join(second, "_s", "left")
-    members = classes.select("_s", F.explode("_s").alias("_hb"))
-    left = members.select(F.col("_s").alias("_s1"), "_hb")
-    right = members.select(F.col("_s").alias("_s2"), "_hb")
-    shared = left.join(right, "_hb").groupBy("_s1", "_s2").agg(F.count(F.lit(1)).alias("_c"))
-    shared = shared.join(classes.withColumnsRenamed({"_s": "_s2"}), "_s2")
-    # For the smallest member of a class its own class offers the second smallest member.
-    own_min_name = F.when(F.col("_s1") == F.col("_s2"), F.col("_m2")).otherwise(F.col("_m1"))
-    def best_of(name):
-        return F.min(F.when(name.isNotNull(), F.struct((-F.col("_c")).alias("neg"), name.alias("b"))))
-
-    per_class = shared.groupBy("_s1").agg(
-        best_of(F.col("_m1")).alias("_general"), best_of(own_min_name).alias("_for_min")
-    )
-    heavy_pick = (
-        signature.join(classes.select("_s", "_m1"), "_s")
-        .join(per_class.withColumnRenamed("_s1", "_s"), "_s")
-        .select(
-            "item",
-            F.when(F.col("item") == F.col("_m1"), F.col("_for_min")).otherwise(F.col("_general")).alias("_pick"),
-        )
-        .where(F.col("_pick").isNotNull())
-        .select("item", F.col("_pick.b").alias("other"), (-F.col("_pick.neg")).alias("_h"))
-    )
-
-    sig = signature.select(F.col("item").alias("_i"), "_s")
-    empty = F.array().cast(signature.schema["_s"].dataType)
-
-    def with_heavy_overlap(df: DataFrame) -> DataFrame:
-        a = sig.withColumnsRenamed({"_i": "item", "_s": "_sa"})
-        b = sig.withColumnsRenamed({"_i": "other", "_s": "_sb"})
-        return df.join(a, "item", "left").join(b, "other", "left").withColumn(
-            "_h", F.size(F.array_intersect(F.coalesce("_sa", empty), F.coalesce("_sb", empty)))
-        )
-
-    light_scored = with_heavy_overlap(light_counts).select("item", "other", (F.col("n") + F.col("_h")).alias("n"))
-    heavy_scored = (
-        heavy_pick.join(light_counts, ["item", "other"], "left")
-        .select("item", "other", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_h")).alias("n"))
-    )
-    return best_partner(light_scored.unionByName(heavy_scored))
+    Items only ever bought alone have no pair and are absent."""
+    return best_partner(item_pair_counts(rows, basket_cols, item))
 
 
 def best_partner(pair_counts: DataFrame) -> DataFrame:

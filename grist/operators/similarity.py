@@ -153,7 +153,8 @@ def pair_rating_correlation(
     population covariance over the product of population standard deviations; it is NULL,
     without error, for fewer than two common items or a constant side.
     """
-    means = ratings.where(F.col(rating).isNotNull()).groupBy(user, item).agg(F.avg(rating).alias("_r"))
+    paired = pairs.select(F.col("a").alias(user)).union(pairs.select("b")).distinct()
+    means = ratings.where(F.col(rating).isNotNull()).join(paired, user, "left_semi").groupBy(user, item).agg(F.avg(rating).alias("_r"))
     ra = means.select(F.col(user).alias("a"), F.col(item).alias("_item"), F.col("_r").alias("x"))
     rb = means.select(F.col(user).alias("b"), F.col(item).alias("_item"), F.col("_r").alias("y"))
     common = pairs.select("a", "b").join(ra, "a").join(rb, ["b", "_item"])
@@ -162,8 +163,10 @@ def pair_rating_correlation(
         F.covar_pop("x", "y").alias("_cov"),
         F.stddev_pop("x").alias("_sx"),
         F.stddev_pop("y").alias("_sy"),
+        # Deviations of a constant side can keep a rounding rest when partial results merge.
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varied"),
     )
-    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
+    corr = F.when((F.col("n") >= 2) & F.col("_varied"), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
     result = pairs.select("a", "b").join(stats, ["a", "b"], "left").select(
         "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), corr.alias("corr")
     )

@@ -58,31 +58,14 @@ def time_percent_rank(
     return in_bucket.join(prefix, [user, "_bucket"]).select(user, time, p.alias("p"))
 
 
-def with_time_percent_rank(
-    rows: DataFrame,
-    user: str = "user_id",
-    time: str = "rated_at",
-    bucket_width: int = 86400,
-    max_bucket_rows: int = 2_000_000,
+def held_out_from(
+    ratings: DataFrame, train_fraction: float, user: str = "user_id", time: str = "rated_at", bucket_width: int = 86400
 ) -> DataFrame:
-    """``rows`` with column p, the percent rank of :func:`time_percent_rank`.
-
-    Row counts per (user, bucket) are computed first (combined map-side). When no bucket
-    holds more than ``max_bucket_rows`` rows, each row is ranked inside its (user, bucket)
-    directly and the bucket prefix is joined on the same keys, so the rows are shuffled
-    once. Otherwise (copies or bursts of one user at one time) rows are folded per
-    (user, time) first and the ranks joined back.
-    """
-    keyed = _time_buckets(rows, time, bucket_width)
-    bucket_counts = keyed.groupBy(user, "_bucket").agg(F.count(F.lit(1)).alias("_bc"))
-    if bucket_counts.where(F.col("_bc") > max_bucket_rows).isEmpty():
-        w = Window.partitionBy(user, "_bucket").orderBy(time)
-        ranked = keyed.withColumn("_below_in_bucket", F.rank().over(w) - 1)
-        joined = ranked.join(_bucket_prefix(bucket_counts, user), [user, "_bucket"])
-        return joined.select(*rows.columns, _percent(F.col("_below_in_bucket") + F.col("_below_buckets")).alias("p"))
-    r = time_percent_rank(rows, user, time, bucket_width).withColumnsRenamed({user: "_u", time: "_t"})
-    on = (F.col(user) == F.col("_u")) & F.col(time).eqNullSafe(F.col("_t"))
-    return rows.join(r, on).select(*rows.columns, "p")
+    """(user, held_from): the first time from which a user's rows have a percent rank above
+    ``train_fraction``. The rank rises with time, so one time per user settles all its rows.
+    Users without such rows are absent."""
+    ranks = time_percent_rank(ratings, user, time, bucket_width)
+    return ranks.where(F.col("p") > F.lit(train_fraction)).groupBy(user).agg(F.min(time).alias("held_from"))
 
 
 def temporal_split(
@@ -101,9 +84,8 @@ def temporal_split(
     held out; equal times share a rank and a lone row has rank 0. ``cohorts='hash'``
     assigns cohorts by a hash of the id instead, for sparse or string ids.
 
-    n is a scalar subquery, so it stays inside the plan. The percent rank comes from
-    :func:`with_time_percent_rank` (``time`` must be numeric, such as epoch seconds), over
-    the cohort users' rows only.
+    n is a scalar subquery, so it stays inside the plan. Each cohort user's rows are held out
+    from one time on (:func:`held_out_from`; ``time`` must be numeric, such as epoch seconds).
     """
     if cohorts == "id":
         third = ratings.select(F.count_distinct(user) / F.lit(3.0)).scalar()
@@ -116,30 +98,31 @@ def temporal_split(
         in_test = u >= F.lit(2 / 3)
     else:
         raise ValueError(f"unknown cohorts: {cohorts}")
-    # Only cohort users can have held-out rows, so only their rows are ranked; the
-    # middle cohort goes to train without a shuffle.
+    # Only cohort users can have held-out rows; the middle cohort needs no times.
     cohort = F.coalesce(in_valid | in_test, F.lit(False))
-    ranked = with_time_percent_rank(ratings.where(cohort), user, time, bucket_width)
-    latest = F.col("p") > F.lit(train_fraction)
-    split = (
-        F.when(in_valid & latest, F.lit("validation"))
-        .when(in_test & latest, F.lit("test"))
-        .otherwise(F.lit("train"))
-    )
-    held = ranked.select(*ratings.columns, split.alias("split"))
-    rest = ratings.where(~cohort).select(*ratings.columns, F.lit("train").alias("split"))
-    return held.unionByName(rest)
+    times = held_out_from(ratings.where(cohort), train_fraction, user, time, bucket_width)
+    times = times.select(F.col(user).alias("_u"), F.col("held_from").alias("_from"))
+    latest = F.col(time) >= F.col("_from")
+    split = F.when(in_valid & latest, "validation").when(in_test & latest, "test").otherwise("train")
+    return ratings.join(times, F.col(user) == F.col("_u"), "left").select(*ratings.columns, split.alias("split"))
+
+
+def row_place(seed: int) -> Column:
+    """A number in [0, 1) drawn for each row of a file source from its file name, its place in
+    the file and ``seed``. It doesn't depend on how many tasks read the files."""
+    place = F.concat_ws(":", "_metadata.file_name", F.col("_metadata.row_index").cast("string"))
+    return unit_interval(place, seed)
 
 
 def random_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.2, 0.2), seed: int = 42, names: Sequence[str] = SPLITS) -> DataFrame:
     """Label each row with one of ``names`` at random, with probabilities ``weights``.
 
-    Each row draws its own uniform number from a seeded generator, so rows are assigned
-    independently of their values and of their position; the same input files and seed
-    give the same labels, also when a lost partition is recomputed.
+    ``df`` must come from Parquet files: each row draws its number by :func:`row_place`, so
+    copies of a row are assigned independently, and the same files and seed give the same
+    labels on any cluster.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
+    u = row_place(seed)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -152,5 +135,6 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.6, 0.2, 0.2), seed
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (Bernoulli sampling,
-    without replacement), repeatably for the same input and seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    without replacement). ``df`` must come from Parquet files; the same files and seed give the
+    same rows on any cluster."""
+    return df.where(row_place(seed) < F.lit(fraction))

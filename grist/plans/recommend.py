@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from grist.operators import metrics, popularity, splits
 from grist.session import materialize as materialize_table
@@ -29,7 +28,7 @@ def labelled_ratings(spark: SparkSession, data_dir: str, materialize: bool = Fal
     return materialize_table(labelled, "labelled-ratings") if materialize else labelled
 
 
-def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = True) -> dict[str, str]:
+def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = False) -> dict[str, str]:
     """Write train, validation and test as three Parquet datasets ``<out_dir>/split=<name>``
     in one job (the labelling runs once), replacing earlier output, each sorted by
     user id.
@@ -43,18 +42,20 @@ def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = True) ->
     else:
         laid_out = labelled.repartitionByRange("split", "user_id").sortWithinPartitions("split", "user_id")
     laid_out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    return {name: f"{out_dir.rstrip('/')}/split={name}" for name in splits.SPLITS}
+    paths = {name: f"{out_dir.rstrip('/')}/split={name}" for name in splits.SPLITS}
+    spark = labelled.sparkSession
+    written = {r[0] for r in spark.read.schema(labelled.schema).parquet(out_dir).select("split").distinct().collect()}
+    for name in paths.keys() - written:  # a split without rows is an empty dataset
+        spark.createDataFrame([], labelled.drop("split").schema).write.parquet(paths[name])
+    return paths
 
 
 SPLIT_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT"
 
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """One split dataset; a split without rows (no folder written) reads as empty."""
-    try:
-        return spark.read.schema(SPLIT_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], SPLIT_SCHEMA)
+    """One split dataset. A path that doesn't exist is an error."""
+    return spark.read.schema(SPLIT_SCHEMA).parquet(path)
 
 
 def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -63,16 +64,16 @@ def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def split_ratings_to(spark: SparkSession, ratings_path: str, out_dir: str) -> dict[str, str]:
+def split_ratings_to(spark: SparkSession, ratings_path: str, out_dir: str, single_file: bool = False) -> dict[str, str]:
     """Read ratings from ``ratings_path``, split them and write the three datasets."""
     ratings = spark.read.schema(SPLIT_SCHEMA).parquet(ratings_path)
-    return write_splits(splits.temporal_split(ratings), out_dir)
+    return write_splits(splits.temporal_split(ratings), out_dir, single_file)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split ratings, write the three datasets, and return their rows labelled by split."""
     out = scratch_path(spark, "temporal-split")
-    paths = split_ratings_to(spark, f"{data_dir.rstrip('/')}/ratings.parquet", out)
+    paths = split_ratings_to(spark, f"{data_dir.rstrip('/')}/ratings.parquet", out, single_file=True)
     return read_splits(spark, paths)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import text
+from grist.session import materialize
 from grist.sources.files import read_text_glob
 from grist.sources.sinks import json_array, json_value, write_key_value_lines
 from grist.sources.tables import read_table
@@ -19,7 +20,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_of_files(spark: SparkSession, folder: str, pattern: str, out_path: str) -> DataFrame:
     """Count the words of every line of the text files matching ``pattern`` and write
     ``JSON word <tab> count`` lines to ``out_path``; returns the counts."""
-    counts = text.word_count(read_text_glob(spark, folder, pattern), "value")
+    counts = materialize(text.word_count(read_text_glob(spark, folder, pattern), "value"), "word-count")
     write_key_value_lines(counts, out_path, json_value(F.col("word")), F.col("n").cast("string"))
     return counts
 

@@ -14,11 +14,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, S3, ...). When the setting is
-    absent, as in a local test session, a fresh local folder is created and registered
-    as the session's checkpoint directory.
+    absent, a local session gets a fresh local folder, registered as its checkpoint
+    directory; on a cluster, whose machines share no such folder, that is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="grist-checkpoint-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -37,13 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read a named table as a file stream: every new Parquet file named like the table
-    in the folder becomes input of a later micro-batch."""
+    """Read a named table as a file stream: every new Parquet file of the table becomes input
+    of a later micro-batch, whether the table is one file or a folder of part files."""
     schema = SCHEMAS.get(name) or spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # The braces make the path a pattern, which a stream accepts for a single file, too.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None):

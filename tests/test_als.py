@@ -103,3 +103,13 @@ def test_train_from_path_and_evaluate_saved_model(spark, low_rank, scratch):
     for r in report.values():
         for m in ("map_at_k", "ndcg_at_k", "precision_at_k"):
             assert 0.0 <= r[m] <= 1.0
+
+
+def test_ties_at_the_cut_keep_the_smallest_ids(spark):
+    # Every movie has the same ratings, so all their scores are equal.
+    rows = spark.createDataFrame([(u, m, 4.0) for u in range(1, 6) for m in range(1, 31)], "user_id int, movie_id int, rating double")
+    model = als.als_estimator(2, 3, 0.1, 1).fit(rows)
+    scores = als.recommend(model, rows.select("user_id"), 30).where("user_id = 1").collect()
+    best = sorted(scores, key=lambda r: (-r["score"], r["movie_id"]))[:5]
+    got = als.recommend(model, rows.select("user_id"), 5).where("user_id = 1").orderBy("rank").collect()
+    assert [r["movie_id"] for r in got] == [r["movie_id"] for r in best]

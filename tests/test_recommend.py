@@ -40,7 +40,7 @@ def test_temporal_split_cohorts_ties_and_lone_rows(spark):
 def test_write_splits_one_sorted_file_each(spark, scratch):
     df = spark.read.parquet(os.path.join(data_dir("sf0.001"), "ratings.parquet"))
     labelled = splits.temporal_split(df)
-    paths = recommend.write_splits(labelled, scratch)
+    paths = recommend.write_splits(labelled, scratch, single_file=True)
     total = 0
     for name, path in paths.items():
         files = [f for f in os.listdir(path) if f.endswith(".parquet")]
@@ -183,23 +183,43 @@ def test_hash_cohorts_and_parallel_split_files(spark, scratch):
                 assert ids == sorted(ids)
 
 
-@pytest.mark.parametrize("max_bucket_rows", [1, 5, 10**6])
-def test_row_percent_rank_both_paths_match_brute_force(spark, max_bucket_rows):
+def test_held_out_times_match_percent_ranks_of_rows(spark):
     import random
 
     rng = random.Random(4)
     rows = [(u, rng.randrange(50), 3.0, rng.randrange(40)) for u in range(5) for _ in range(rng.randrange(1, 30))]
     rows += [(9, 2, 3.0, 5)] * 25 + [(9, 1, 3.0, t) for t in range(60)]  # many copies of one row
     df = spark.createDataFrame(rows, RATINGS)
-    got = splits.with_time_percent_rank(df, bucket_width=7, max_bucket_rows=max_bucket_rows).collect()
-    assert len(got) == len(rows)
+    start = {r["user_id"]: r["held_from"] for r in splits.held_out_from(df, 0.8, bucket_width=7).collect()}
     times = {}
     for u, _, _, t in rows:
         times.setdefault(u, []).append(t)
-    for r in got:
-        ts = times[r["user_id"]]
-        expected = 0.0 if len(ts) == 1 else sum(1 for x in ts if x < r["rated_at"]) / (len(ts) - 1)
-        assert r["p"] == pytest.approx(expected, abs=1e-12)
+    for u, ts in times.items():
+        for t in ts:
+            rank = 0.0 if len(ts) == 1 else sum(1 for x in ts if x < t) / (len(ts) - 1)
+            assert (rank > 0.8) == (u in start and t >= start[u])
+
+
+def test_random_draws_do_not_depend_on_the_number_of_tasks(spark):
+    path = os.path.join(data_dir("sf0.1"), "ratings.parquet")
+    found = []
+    for size in ("128m", "1m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        df = spark.read.parquet(path)
+        found.append((splits.random_split(df).collect(), splits.sample_rows(df, 0.01).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for a, b in zip(*found):
+        assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_missing_split_is_an_error_and_an_empty_one_is_not(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        recommend.read_split(spark, os.path.join(scratch, "nothing-here"))
+    rows = spark.createDataFrame([(1, 1, 3.0, 1)], RATINGS).selectExpr("*", "'train' AS split")
+    paths = recommend.write_splits(rows, os.path.join(scratch, "splits"))
+    assert [recommend.read_split(spark, paths[n]).count() for n in ("train", "validation", "test")] == [1, 0, 0]
 
 
 def test_first_item_reciprocal_rank(spark):

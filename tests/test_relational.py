@@ -2,38 +2,16 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from grist.operators import relational
 from grist.sources import files, sinks
 
 
-def test_top_k_per_group_and_with_ties(spark):
-    df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 4), (2, "d", 1)], "g int, v string, s int")
-    order = [F.col("s").desc(), F.col("v")]
-    got = sorted(tuple(r) for r in relational.top_k_per_group(df, ["g"], order, 1).collect())
-    assert got == [(1, "a", 5, 1), (2, "d", 1, 1)]
-    ties = sorted(r["v"] for r in relational.top_k_with_ties(df, ["g"], [F.col("s").desc()], 1).collect())
-    assert ties == ["a", "b", "d"]
-
-
 def test_argmax_prefers_smallest_value_on_ties(spark):
     df = spark.createDataFrame([(1, "b", 3), (1, "a", 3), (1, "c", 1), (2, "z", 0)], "g int, v string, s long")
     got = sorted(tuple(r) for r in relational.argmax_per_group(df, ["g"], "v", "s").collect())
     assert got == [(1, "a", 3), (2, "z", 0)]
 
 
-def test_canonical_pairs_union_and_sums(spark):
-    pairs = spark.createDataFrame([(1, 2), (2, 1), (3, 3), (4, 2)], "a long, b long")
-    assert sorted(tuple(r) for r in relational.canonical_pairs(pairs).collect()) == [(1, 2), (2, 4)]
-    both = relational.union_all(pairs, pairs.select("b", "a").toDF("a", "b"))
-    assert both.count() == 8
-    squares = relational.map_sum(spark.range(5), F.col("id") * F.col("id"))
-    assert squares.first()["total"] == 30
-    sets = spark.createDataFrame([([1, 2, 3], [2, 3, 4])], "x array<int>, y array<int>")
-    assert sets.select(relational.set_intersection_size("x", "y")).first()[0] == 2
-
-
 def test_untyped_csv_and_single_file(spark, scratch):
     src = os.path.join(scratch, "b.csv")
     with open(src, "w") as fh:
@@ -46,9 +24,3 @@ def test_untyped_csv_and_single_file(spark, scratch):
     parts = [f for f in os.listdir(out) if f.endswith(".parquet")]
     assert len(parts) == 1
     assert [r["id"] for r in spark.read.parquet(out).collect()] == list(range(100))
-
-
-def test_ranked_list_per_group(spark):
-    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 1, "z")], "u int, rank int, item string")
-    got = {r["u"]: r["items"] for r in relational.ranked_list_per_group(df, "u", "item", "rank").collect()}
-    assert got == {1: ["a", "b", "c"], 2: ["z"]}

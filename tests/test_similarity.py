@@ -145,3 +145,15 @@ def test_similar_versus_random_groups(spark):
     for r in rows.values():
         assert 0 <= r["n_defined"] <= r["n_pairs"] <= 100
         assert r["mean_corr"] is None or -1.0 <= r["mean_corr"] <= 1.0
+
+
+def test_constant_side_has_no_correlation_after_merging_partial_results(spark):
+    ratings = [(1, m, 3.1, 0) for m in range(400)] + [(2, m, 1.0 + m % 5, 0) for m in range(400)]
+    df = spark.createDataFrame(ratings, "user_id long, movie_id long, rating double, rated_at long").repartition(16)
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    assert similarity.pair_rating_correlation(pairs, df).first()["corr"] is None
+    for k in keys:
+        spark.conf.unset(k)

@@ -70,3 +70,15 @@ def test_stream_with_rocksdb_state_store(spark, scratch):
         assert_same_rows([tuple(r) for r in read(spark, result).collect()], [tuple(r) for r in batch(table).collect()])
     finally:
         spark.conf.set(key, previous)
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_part_files(spark, scratch):
+    from grist.plans import streaming
+
+    one = data_dir("sf0.001")
+    parts = os.path.join(scratch, "tables")
+    for table in ("ratings", "book_lines", "climate_lines", "basket_rows"):
+        spark.read.parquet(os.path.join(one, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(parts, f"{table}.parquet"))
+    for job in (streaming.streaming_word_count, streaming.streaming_item_popularity, streaming.streaming_max_temperature_range, streaming.streaming_top_cooccurring_item):
+        a, b = (sorted(map(str, job(spark, folder).collect())) for folder in (one, parts))
+        assert a and len(a) == len(b)

@@ -128,8 +128,9 @@ def pack_pieces(
 
     ``pieces`` needs ``id_col``, ``piece`` and ``length``; every other column is carried
     along. Each length must be from 1 to ``max_tokens``. Repeated rows are packed like others.
-    Sequence ids are unique, but not consecutive.
+    Sequence ids are unique, but not consecutive. Columns named like the results are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     capacity, weight = np.array([max_tokens, max_documents, max_attention], float), np.array(weights)
 
     def run(frames):

@@ -5,7 +5,8 @@ Hosts are reversed label by label ("a.example.org" -> "org.example.a."), so a ru
 covers one interval of the sorted keys. Urls and rules are cut into ranges of that order;
 a rule is handed to each range its interval touches. Inside a range, rows come sorted, and
 the sweep keeps a stack of the rules' hosts that are open at the current key: each next one
-lies within the one below. Only the urls' distinct keys are swept, hot urls once.
+lies within the one below. Only the urls' distinct places are swept, hot urls once. Their keys
+end with the path, so the pages of a hot host spread over many ranges.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url_co
     spark = urls.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     named = urls.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-    places = named.select("host", "path").distinct().withColumn("key", host_key(F.col("host")))
+    places = named.select("host", "path").distinct().withColumn("key", F.concat(host_key(F.col("host")), F.lit("\0"), F.col("path")))
     bounds = _ranges(places, ranges)
 
     def spread(frames):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_written: WeakKeyDictionary = WeakKeyDictionary()  # table -> the folder materialize made for it
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,4 +42,17 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Delete the files of tables that :func:`materialize` wrote in this run, once no result
+    still to be computed reads them. Other tables are left alone."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            context = table.sparkSession.sparkContext
+            target = context._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,6 +1,6 @@
 """Scratch locations and written intermediate tables."""
 
-from grist.session import checkpoint_root, materialize, scratch_path
+from grist.session import checkpoint_root, discard, materialize, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
@@ -16,3 +16,13 @@ def test_materialize_reads_back_the_same_rows(spark):
     assert back.schema.simpleString() == df.schema.simpleString()
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert "Scan parquet" in back._jdf.queryExecution().executedPlan().toString()
+
+
+def test_discard_deletes_only_what_materialize_wrote(spark, scratch):
+    import os
+
+    own, other = materialize(spark.range(3), "gone"), os.path.join(scratch, "kept")
+    spark.range(3).write.parquet(other)
+    path = own.inputFiles()[0].removeprefix("file://")
+    discard(own, own, spark.read.parquet(other))
+    assert not os.path.exists(os.path.dirname(path)) and os.path.exists(other)

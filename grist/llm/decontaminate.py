@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grist.session import materialize
+from grist.session import discard, materialize
 from grist.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -111,6 +111,7 @@ def find_leaks(
     slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: p.same & p.slot), lambda p: F.struct(p.item_value, p.value)))
     one_to_one = (F.size(F.array_distinct(F.col("slots.item_value"))) == F.size("slots")) & (F.size(F.array_distinct(F.col("slots.value"))) == F.size("slots"))
     compared = materialize(aligned.select("id", "item", "at", F.size("item_words").alias("size"), pairs.alias("pairs")), "compared")
+    discard(items, found, aligned)
     return (
         compared.withColumn("slots", slots)
         .withColumn("share", F.size(F.filter("pairs", lambda p: p.same)) / F.col("size"))

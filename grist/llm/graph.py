@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grist.session import materialize
+from grist.session import discard, materialize
 
 
 def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -33,12 +33,13 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         )
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a")
-        links = materialize(
+        before, links = links, materialize(
             smaller.select("a", F.col("m").alias("b"))
             .union(smaller.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
             .distinct(),
             "links",
         )
+        discard(before)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break

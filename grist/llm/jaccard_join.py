@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from grist.llm.graph import components
 from grist.llm.tokens import distinct_in_rows, mix, shingles, text_slices, words
-from grist.session import materialize
+from grist.session import discard, materialize
 from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
@@ -181,7 +181,7 @@ def _tiles(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Those of the pairs (a, b) that link: bit counts first, then exact intersection."""
+    """Those of the pairs (a, b) that link, stored: bit counts first, then exact intersection."""
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"s_{x}"))
 
     def bounded(batches):
@@ -218,11 +218,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
                 keep.append(100 * same >= percent * (len(x) + len(y) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (
+    links = (
         likely.join(held.select(F.col("id").alias("a"), F.col("elements").alias("e_a")), "a")
         .join(held.select(F.col("id").alias("b"), F.col("elements").alias("e_b")), "b")
         .mapInArrow(exact, "a long, b long")
     )
+    links = materialize(links, "links")
+    discard(likely, held)
+    return links
 
 
 def _whole_tiles(batches) -> Iterator[tuple[np.ndarray, ...]]:
@@ -251,7 +254,7 @@ def _tile_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 
 def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different groups that share enough tiles."""
+    """Pairs of documents from different groups that share enough tiles, stored."""
     members = tiles.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = (
         members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
@@ -292,7 +295,9 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
         sorted_ = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles")
         return sorted_.mapInArrow(compare, "a long, b long")
 
-    return _often(pairs(small).union(pairs(large)))
+    found = materialize(_often(pairs(small).union(pairs(large))), "rest")
+    discard(members)
+    return found
 
 
 def _often(pairs: DataFrame) -> DataFrame:
@@ -312,10 +317,11 @@ def jaccard_groups(
     docs = docs.where(F.col(id_col).isNotNull())
     sets = materialize(shingle_sets(docs, shingle_words, id_col, text_col), "sets")
     tiles = materialize(_tiles(docs, shingle_words, percent, id_col, text_col), "tiles")
-    verify = lambda pairs: materialize(_linked(pairs, docs, sets, shingle_words, percent, id_col, text_col), "links")
+    verify = lambda pairs: _linked(pairs, docs, sets, shingle_words, percent, id_col, text_col)
     links = verify(_often(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"))))
     roots = materialize(components(links), "roots")
-    rest = materialize(_across(tiles, sets, roots, percent), "rest")
+    rest = _across(tiles, sets, roots, percent)
+    discard(tiles)
     if not rest.isEmpty() and not (more := verify(rest)).isEmpty():
         roots = components(links.union(more))
     return sets.join(roots, "id", "left").select(

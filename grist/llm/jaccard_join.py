@@ -199,29 +199,19 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
     def arrays(batches):
         for batch in batches:
             for first, values, rows in _sets(batch.column(1), size):
-                held = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(rows) - 1, [None, pa.py_buffer((rows * 8).astype(np.int64)), pa.py_buffer(values)]
-                )
-                yield pa.record_batch([batch.column(0).slice(first, len(rows) - 1), held.cast(pa.binary())], ["id", "elements"])
+                held = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(values.view(np.int64)))
+                yield pa.record_batch([batch.column(0).slice(first, len(rows) - 1), held], ["id", "elements"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(needed, "id")
-    held = materialize(texts.mapInArrow(arrays, "id long, elements binary"), "elements")
-
-    def exact(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("e_a"), batch.column("e_b")):
-                x, y = (np.frombuffer(v.as_buffer(), _U) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(x) + len(y) - same))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    held = materialize(texts.mapInArrow(arrays, "id long, elements array<long>"), "elements")
 
+    # The sets stay in Spark's rows here: batches of two long texts' sets each would not fit.
+    same = F.size(F.array_intersect("e_a", "e_b"))
+    linked = 100 * same >= percent * (F.size("e_a") + F.size("e_b") - same)
     links = (
         likely.join(held.select(F.col("id").alias("a"), F.col("elements").alias("e_a")), "a")
         .join(held.select(F.col("id").alias("b"), F.col("elements").alias("e_b")), "b")
-        .mapInArrow(exact, "a long, b long")
+        .where(linked).select("a", "b")
     )
     links = materialize(links, "links")
     discard(likely, held)

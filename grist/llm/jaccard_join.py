@@ -193,7 +193,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
             apart = np.bitwise_count(a ^ b).sum(axis=1)
             yield batch.select(["a", "b"]).filter(pa.array(apart <= largest_difference(total, percent)))
 
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bounded, "a long, b long"), "pairs")
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).mapInArrow(bounded, "a long, b long"), "pairs")
     needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
 
     def arrays(batches):

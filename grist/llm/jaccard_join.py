@@ -6,9 +6,9 @@ Two documents link when the Jaccard similarity of their sets of word shingles re
 1. Sizes are cut into bands. The difference of two linked sets is bounded by their sizes, so
    a set is dealt by hash into a few more parts than that bound, and linked sets agree on
    several whole parts: tiles are keyed by band, part number and the part's content.
-2. Inside a tile every document is first paired with the tile's smallest id only. A 1024-bit
-   signature bounds each pair's overlap from above; pairs that pass are intersected exactly
-   on sorted arrays. Most groups of copies become connected here, at a cost linear in them.
+2. Inside a tile every document is first paired with the tile's smallest id only. Bitmap
+   signatures, wider for larger sets, bound each pair's overlap from above; pairs that pass are
+   intersected exactly as arrays. Most groups of copies become connected here, at a cost linear in them.
 3. Only tiles that still hold documents of different groups are compared in full, large ones
    block by block with the signatures. Pairs that meet in several tiles are checked as before.
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,30 +61,49 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.nda
         yield texts.first_row, *distinct_in_rows(values, rows)
 
 
-def _signatures(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    n = len(rows) - 1
-    bits = np.zeros((n, SIGNATURE_BITS), bool)
-    bits[np.repeat(np.arange(n), np.diff(rows)), (values >> _U(54)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1)
+def signatures(values: np.ndarray, rows: np.ndarray, widths: np.ndarray) -> pa.Array:
+    """Bitmaps of the sets' hashes, each as wide as asked (powers of two, in bits)."""
+    ends = np.cumsum(widths)
+    start, width = (np.repeat(x, np.diff(rows)) for x in (ends - widths, widths))
+    bits = np.zeros(ends[-1] if len(ends) else 0, bool)
+    bits[start + ((values >> _U(32)).astype(np.int64) & (width - 1))] = True
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(widths), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(bits))])
+
+
+def wide_bits(sizes: np.ndarray) -> np.ndarray:
+    """Signature widths that leave at least half of the bits unset, however large the set."""
+    return np.maximum(SIGNATURE_BITS, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two signatures differ, the wider one folded to the width of the other."""
+    a, b = sorted((np.frombuffer(a, _U), np.frombuffer(b, _U)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_or.reduce(b.reshape(-1, len(a)), axis=0)).sum())
 
 
 def shingle_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns ``id``, ``n_shingles`` and ``signature`` (bits set by the shingles' hashes)."""
+    """Columns ``id``, ``n_shingles``, ``signature`` (1024 bits set by the shingles' hashes) and
+    ``wide`` (the same with more bits, for sets that would fill those; else null)."""
 
     def run(batches):
         for batch in batches:
             for first, values, rows in _sets(batch.column(1), size):
-                n = len(rows) - 1
+                sizes = np.diff(rows)
+                widths = wide_bits(sizes)
+                narrow = pa.array(widths == SIGNATURE_BITS)
                 yield pa.record_batch(
                     [
-                        batch.column(0).slice(first, n),
-                        pa.array(np.diff(rows)),
-                        pa.array([x.tobytes() for x in _signatures(values, rows)], pa.binary()),
+                        batch.column(0).slice(first, len(sizes)),
+                        pa.array(sizes),
+                        signatures(values, rows, np.full(len(sizes), SIGNATURE_BITS)),
+                        pc.if_else(narrow, pa.scalar(None, pa.binary()), signatures(values, rows, widths)),
                     ],
-                    ["id", "n_shingles", "signature"],
+                    ["id", "n_shingles", "signature", "wide"],
                 )
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "id long, n_shingles long, signature binary")
+    schema = "id long, n_shingles long, signature binary, wide binary"
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 
 
 def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,15 +202,14 @@ def _tiles(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str)
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Those of the pairs (a, b) that link, stored: bit counts first, then exact intersection."""
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"s_{x}"))
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.coalesce("wide", "signature").alias(f"s_{x}"))
 
     def bounded(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _U).reshape(batch.num_rows, -1) for c in ("s_a", "s_b"))
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            apart = np.bitwise_count(a ^ b).sum(axis=1)
+            apart = np.array([differing_bits(a.as_py(), b.as_py()) for a, b in zip(batch.column("s_a"), batch.column("s_b"))])
             yield batch.select(["a", "b"]).filter(pa.array(apart <= largest_difference(total, percent)))
 
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
@@ -259,7 +278,7 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
         members.where(F.col("n") > SMALL_TILE).withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "root")
-        .join(sets, "id")
+        .join(sets.drop("wide"), "id")
         .select("key", "i", "j", "block", "id", "root", "n_shingles", "signature")
     )
 

@@ -111,3 +111,25 @@ def daily_temperature_range(observations: DataFrame) -> DataFrame:
 def max_temperature_range(daily_ranges: DataFrame) -> DataFrame:
     """Each station's largest daily range."""
     return daily_ranges.groupBy("station_id").agg(F.max("t_range").alias("t_range"))
+
+
+def line_state(line_col: str = "line") -> Column:
+    """'good', 'blank' or 'bad' for a station line; NULL for a NULL line.
+
+    A line is bad if its year, its month or the value of a day slot that starts within the
+    line (trailing blanks removed) is not an integer. An empty field is not one.
+    """
+    line = F.rtrim(F.col(line_col))
+    is_int = lambda field: field.rlike(r"\A *[+-]?[0-9]+ *\z")
+    starts = F.array(*[F.lit(22 + 8 * day) for day in range(DAYS_PER_LINE)])
+    days = F.forall(starts, lambda start: (start > F.length(line)) | is_int(_cut(line, start, 5)))
+    good = is_int(_cut(line, 12, 4)) & is_int(_cut(line, 16, 2)) & days
+    return F.when(line == "", "blank").when(good, "good").when(~good, "bad")
+
+
+def count_line_states(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
+    """Per file, the number of its lines and how many of them are good, blank and bad."""
+    state = F.col("_state")
+    return lines.select(file_col, line_state(line_col).alias("_state")).groupBy(file_col).agg(
+        F.count("*").alias("n_lines"), *[F.count_if(state == x).alias(f"n_{x}") for x in ("good", "blank", "bad")]
+    )

@@ -138,3 +138,15 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFra
     without replacement). ``df`` must come from Parquet files; the same files and seed give the
     same rows on any cluster."""
     return df.where(row_place(seed) < F.lit(fraction))
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest non-null rating of each movie; of several at that time, the highest.
+
+    Repeated and late rows don't matter, and the result fed back in stays as it is.
+    """
+    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
+    return (
+        ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(latest)
+        .select("user_id", "movie_id", "latest.rating", "latest.rated_at")
+    )

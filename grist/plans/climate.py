@@ -46,6 +46,21 @@ def max_temperature_range_of_files(spark: SparkSession, folder: str, out_path: s
     return spark.read.parquet(out_path)
 
 
+def load_checked_lines(lines: DataFrame, records_path: str, quarantine_path: str, strict: bool = False) -> DataFrame:
+    """Load the good lines of station files as typed daily rows at ``records_path``, set bad
+    lines aside with their file name at ``quarantine_path``, and return the counts per file.
+
+    ``strict`` raises ValueError on a bad line instead, before anything is written.
+    """
+    state = climate.line_state()
+    bad = lines.where(state == "bad").select("file_name", "line")
+    if strict and (first := bad.first()):
+        raise ValueError(f"bad line in {first.file_name}: {first.line!r}")
+    write_parquet(bad, quarantine_path)
+    write_parquet(climate.daily_records(lines.where(state == "good"), keep=["file_name"]), records_path)
+    return climate.count_line_states(lines)
+
+
 DAILY_RECORDS_SCAN_SQL = """
 WITH l AS (
   SELECT rpad(line, 269, ' ') AS p FROM climate_lines WHERE trim(line, ' ') <> ''

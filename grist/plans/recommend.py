@@ -87,6 +87,11 @@ def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.sample_rows(read_table(spark, data_dir, "ratings"), 0.1, 42)
 
 
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie, as clean input for recommenders."""
+    return splits.current_ratings(read_table(spark, data_dir, "ratings"))
+
+
 def _train(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("split") == "train")
 
@@ -199,6 +204,11 @@ FROM (SELECT *, percent_rank() OVER (PARTITION BY user_id ORDER BY rated_at) AS
      (SELECT count(DISTINCT user_id) AS n FROM ratings) c
 """
 
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+"""
+
 ITEM_POPULARITY_SQL = f"""
 SELECT movie_id, sum(rating) AS sum_rating, count(rating) AS n_ratings,
        sum(rating) / (count(rating) + 10000.0) AS score

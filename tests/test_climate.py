@@ -2,7 +2,10 @@
 
 from datetime import date
 
+import pytest
+
 from grist.operators import climate
+from grist.plans.climate import load_checked_lines
 
 
 def slot(value, mflag=" ", qflag=" ", sflag=" "):
@@ -55,3 +58,19 @@ def test_ranges_edge_cases(spark):
     assert all(d.month != 2 or d.day <= 28 for (_, d) in daily)  # 30 February is dropped
     best = climate.max_temperature_range(climate.daily_temperature_range(obs)).collect()
     assert [(r["station_id"].strip(), r["t_range"]) for r in best] == [("ST3", 120)]
+
+
+def test_bad_lines_are_counted_and_set_aside(spark, tmp_path):
+    """The bad lines are made up for the test."""
+    good = line("ST1", 2020, 2, "TMAX", [289, -5])
+    bad = [good.replace("  289", "ABCDE"), good.replace("2020", "20x0"), good.replace("   -5", "     "), "ST1"]
+    rows = [("f1", good), ("f1", good[:26]), ("f1", ""), ("f1", "   "), ("f2", good)] + [("f2", x) for x in bad]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    records, aside = str(tmp_path / "records"), str(tmp_path / "aside")
+    with pytest.raises(ValueError, match="bad line in f2"):
+        load_checked_lines(lines, records, aside, strict=True)
+    assert not list(tmp_path.iterdir())
+    counts = load_checked_lines(lines, records, aside)
+    assert sorted(map(tuple, counts.collect())) == [("f1", 4, 2, 2, 0), ("f2", 5, 1, 0, 4)]
+    assert sorted(map(tuple, spark.read.parquet(aside).collect())) == sorted(("f2", x) for x in bad)
+    assert spark.read.parquet(records).count() == 3 * 31

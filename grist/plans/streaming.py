@@ -28,6 +28,16 @@ def streaming_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_item_popularity(spark, table)
 
 
+def compacted_popularity(ratings: DataFrame) -> DataFrame:
+    """Popularity of every movie from a stream of ratings whose result table is compacted
+    every second batch and at the end."""
+    spark = ratings.sparkSession
+    table, ckpt = _paths(spark, "compacted-popularity")
+    jobs.start_item_popularity(ratings, table, ckpt, compact_every=2)
+    jobs.compact_item_popularity(spark, table)
+    return jobs.read_item_popularity(spark, table)
+
+
 def streaming_max_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's largest daily temperature range kept current as lines arrive."""
     table, ckpt = _paths(spark, "temperature")

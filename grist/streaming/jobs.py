@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import baskets, climate, text
-from grist.streaming.incremental import latest_per_key, read_batches, run_to_table
+from grist.streaming.incremental import compact, latest_per_key, read_batches, run_to_table
 
 # ---- word count ---------------------------------------------------------------------------
 
@@ -28,14 +28,28 @@ def read_word_count(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- item popularity ----------------------------------------------------------------------
 
-def start_item_popularity(ratings: DataFrame, table_dir: str, checkpoint_dir: str, **trigger):
-    """Running sum and count of non-NULL ratings per movie."""
+POPULARITY_SCHEMA = "movie_id BIGINT, sum_rating DOUBLE, n_ratings BIGINT"
+
+
+def start_item_popularity(ratings: DataFrame, table_dir: str, checkpoint_dir: str, compact_every: int = 0, **trigger):
+    """Running sum and count of non-NULL ratings per movie. The result table is compacted
+    after every ``compact_every`` batches, if given."""
+
+    def tidy(spark: SparkSession, batch_id: int) -> None:
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_item_popularity(spark, table_dir)
+
     agg = ratings.groupBy("movie_id").agg(F.sum("rating").alias("sum_rating"), F.count("rating").alias("n_ratings"))
-    return run_to_table(agg, table_dir, checkpoint_dir, "update", **trigger)
+    return run_to_table(agg, table_dir, checkpoint_dir, "update", after_batch=tidy, **trigger)
+
+
+def compact_item_popularity(spark: SparkSession, table_dir: str) -> None:
+    """Merge the batches of the popularity table, so that it stays quick to read."""
+    compact(spark, table_dir, POPULARITY_SCHEMA, ["movie_id"])
 
 
 def read_item_popularity(spark: SparkSession, table_dir: str, beta: float = 10000) -> DataFrame:
-    batches = read_batches(spark, table_dir, "movie_id BIGINT, sum_rating DOUBLE, n_ratings BIGINT")
+    batches = read_batches(spark, table_dir, POPULARITY_SCHEMA)
     latest = latest_per_key(batches, ["movie_id"], ["sum_rating", "n_ratings"])
     return latest.withColumn("score", F.col("sum_rating") / (F.col("n_ratings") + F.lit(float(beta))))
 

@@ -57,6 +57,23 @@ def test_stream_with_restart_equals_batch(spark, scratch, case):
     assert len({d for d in os.listdir(result) if d.startswith("batch_id=")}) >= 6
 
 
+def test_compaction_keeps_values_and_bounds_what_is_read(spark, scratch):
+    name, _, read, batch = CASES["item_popularity"]
+    table = _table(spark, name)
+    incoming, result, ckpt = (os.path.join(scratch, p) for p in ("incoming", "result", "checkpoint"))
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    for seed, part in enumerate(table.randomSplit([0.5, 0.5], seed=4)):
+        _deliver(part, incoming, 3, seed)
+        jobs.start_item_popularity(read_folder_stream(spark, incoming, name, 1), result, ckpt, compact_every=2)
+    os.makedirs(os.path.join(result, "_merged", "upto=99"))  # as if a compaction had stopped midway
+    before = rows(read(spark, result))
+    for _ in range(2):
+        jobs.compact_item_popularity(spark, result)
+        assert_same_rows(rows(read(spark, result)), before)
+    assert_same_rows(before, rows(batch(table)))
+    assert not [d for d in os.listdir(result) if d.startswith("batch_id=")]
+
+
 def test_stream_with_rocksdb_state_store(spark, scratch):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key)

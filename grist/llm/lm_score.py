@@ -3,13 +3,17 @@
 Training counts every sequence of up to ``order`` + 1 bytes in the corpus. In a context seen
 before, a known next byte gets its share of the counts; otherwise the model escapes to the
 context one byte shorter, with a probability estimated from how many different bytes followed,
-and bytes the longer context would have predicted are excluded there. The trie of contexts
-holds sequences that make up at least one part in ``MODEL_SHARE`` of the corpus, so it is never
-larger than that many per order, however large the corpus.
+and bytes the longer context would have predicted are excluded there. No sequence is left out
+of the model for being rare.
 
-Beside it stands a plain word model with add-one smoothing. Words that make up at least one
-part in ``MODEL_SHARE`` of all are, by the same argument, few enough to send to every task; only
-the other, rare ones are joined with their counts.
+A byte's probability depends on the sequence that ends in it alone, so it is computed once for
+each sequence the documents hold. That is done in groups that share the last bytes of their
+context, so that each needs only its own part of the model and the counts of short sequences,
+of which there are few in any corpus.
+
+Beside it stands a plain word model with add-one smoothing. Sequences and words that make up at
+least one part in ``MODEL_SHARE`` of all are few enough to send to every task, however large the
+corpus; the other, rare ones are joined with the documents that hold them.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +32,10 @@ from grist.sources.tables import read_table
 
 MODEL_SHARE = 1 << 21
 MAX_ORDER = 6
+SHORT = 3  # bytes of the sequences that every group knows
+GROUP_SEQUENCES = 1 << 18
 START, END = 0xFE, 0xFF  # bytes that no UTF-8 text holds
-WORD = 0  # kind of count rows; others have the byte sequence's length
+WORD, UNLEARNT = 0, -1  # kinds of count rows; learnt byte sequences have their length as kind
 _U = np.uint64
 
 
@@ -79,15 +86,15 @@ class Lookup:
 
 class ByteModel:
     """``tables[k]`` has the log10 probability of a byte after k bytes, ``escapes[k]`` what
-    leaving such a context for the shorter one adds."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
-        self.tables: list[Lookup] = []
-        self.escapes: list[Lookup] = []
-        for length in sorted(counts):
-            codes, n = counts[length]
-            order = np.argsort(codes)
-            codes, n = codes[order], n[order].astype(float)
+    leaving such a context for the shorter one adds. Counts of shorter sequences are sums over
+    the longest; those that ``shorter`` has are taken from there."""
+
+    def __init__(self, longest: np.ndarray, counts: np.ndarray, order: int, shorter: ByteModel | None = None):
+        self.tables: list[Lookup] = [*shorter.tables] if shorter else []
+        self.escapes: list[Lookup] = [*shorter.escapes] if shorter else []
+        for length in range(len(self.tables) + 1, order + 2):
+            codes, n = _merged([longest & _mask(length)], [counts])
+            n = n.astype(float)
             context = codes >> _U(8)
             first = np.flatnonzero(np.append(True, context[1:] != context[:-1])) if len(codes) else np.zeros(0, np.int64)
             kinds = np.diff(np.append(first, len(codes)))
@@ -131,12 +138,13 @@ def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return code[first], np.add.reduceat(count, first) if len(first) else count
 
 
-def corpus_counts(docs: DataFrame, order: int, text_col: str) -> DataFrame:
+def corpus_counts(docs: DataFrame, order: int, text_col: str, in_training: Column | None = None) -> DataFrame:
     """Rows (kind, code, n): occurrences of each word and of each byte sequence of length
-    ``order`` + 1. Tasks add up what they have read before anything is shuffled."""
+    ``order`` + 1 in training documents (by default all), and of each such sequence in others.
+    Tasks add up what they have read before anything is shuffled."""
 
     def run(batches):
-        held = {WORD: ([], []), order + 1: ([], [])}
+        held = {WORD: ([], []), order + 1: ([], []), UNLEARNT: ([], [])}
 
         def add(kind, codes):
             codes = np.sort(codes)
@@ -157,30 +165,43 @@ def corpus_counts(docs: DataFrame, order: int, text_col: str) -> DataFrame:
                 yield pa.record_batch([pa.array(np.full(len(part), kind, np.int32)), pa.array(part), pa.array(count[i : i + (1 << 18)])], ["kind", "code", "n"])
 
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            learnt = batch.column(1)
+            for texts in text_slices(batch.column(0).filter(learnt)):
                 yield from add(WORD, words(texts).code)
                 yield from add(order + 1, byte_sequences(texts, order)[0])
+            for texts in text_slices(batch.column(0).filter(pc.invert(learnt))):
+                yield from add(UNLEARNT, byte_sequences(texts, order)[0])
         for kind, (codes, counts) in held.items():
             if codes:
                 yield from rows(kind, *_merged(codes, counts))
 
-    return docs.select(text_col).mapInArrow(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
+    learnt = F.lit(True) if in_training is None else F.coalesce(in_training, F.lit(False))
+    return docs.select(text_col, learnt.alias("learnt")).mapInArrow(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
 def train_byte_model(counts: DataFrame, order: int) -> ByteModel:
-    """The model of ``corpus_counts``. Counts of shorter sequences are sums over longer ones."""
-    longest = counts.where(F.col("kind") == order + 1)
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    parts = []
-    for length in range(1, order + 2):
-        code = F.col("code").bitwiseAND(int(_mask(length).astype(np.int64))) if length < 8 else F.col("code")
-        parts.append(longest.groupBy(F.lit(length).alias("length"), code.alias("code")).agg(F.sum("n").alias("n")).where(F.col("n") * MODEL_SHARE >= total))
-    kept = parts[0]
-    for part in parts[1:]:
-        kept = kept.union(part)
-    table = kept.toArrow()
-    length, code, n = (table.column(c).to_numpy() for c in ("length", "code", "n"))
-    return ByteModel({k: (code[length == k].view(_U), n[length == k]) for k in range(1, order + 2)})
+    """The model of ``corpus_counts`` with contexts of up to ``order`` bytes, held in memory."""
+    code = F.col("code").bitwiseAND(int(_mask(order + 1)))
+    table = counts.where(F.col("kind") > WORD).groupBy(code.alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    return ByteModel(table.column("code").to_numpy().view(_U), table.column("n").to_numpy(), order)
+
+
+def sequence_scores(counts: DataFrame, order: int) -> DataFrame:
+    """Each byte sequence of ``corpus_counts``, learnt or not, with its occurrences ``n`` and
+    the log10 probability ``score`` of its last byte after the others."""
+    sequences = counts.where(F.col("kind") != WORD)
+    short = counts.sparkSession.sparkContext.broadcast(train_byte_model(counts, min(order, SHORT - 1)))
+
+    def run(table: pa.Table) -> pa.Table:
+        kind, code, n = (table.column(c).to_numpy() for c in ("kind", "code", "n"))
+        code, learnt = code.view(_U), kind != UNLEARNT
+        model = ByteModel(code[learnt], n[learnt], order, short.value)
+        code, n = _merged([code], [n])
+        return pa.table({"code": code.view(np.int64), "n": n, "score": model.log10(code)})
+
+    context = F.shiftright("code", 8).bitwiseAND(int(_mask(SHORT)))
+    group = F.pmod(F.xxhash64(context), F.lit(sequences.count() // GROUP_SEQUENCES + 1))
+    return sequences.groupBy(group.alias("group")).applyInArrow(run, "code long, n long, score double")
 
 
 def score_documents(
@@ -197,55 +218,69 @@ def score_documents(
     spark = docs.sparkSession
     docs = docs.where(F.col(id_col).isNotNull())
     order = min(order, MAX_ORDER)
-    trained = docs.where(in_training)
-    counts = materialize(corpus_counts(trained, order, text_col), "counts")
-    model = train_byte_model(counts, order)
+    counts = materialize(corpus_counts(docs, order, text_col, in_training), "counts")
+    sequences = materialize(sequence_scores(counts, order), "sequences")
     vocabulary = counts.where(F.col("kind") == WORD)
-    ends = trained.count()
+    ends = docs.where(in_training).count()
     distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    often = F.col("n") * MODEL_SHARE >= total
-    frequent = vocabulary.where(often).select("code", "n").toArrow()
+    positions = sequences.agg(F.sum("n")).first()[0] or 0
+    common, often = F.col("n") * MODEL_SHARE >= positions, F.col("n") * MODEL_SHARE >= total
+
+    def lookup(table: DataFrame) -> Lookup:
+        found = table.toArrow()
+        return Lookup(found.column("code").to_numpy().view(_U), found.column("value").to_numpy())
+
+    of_word = F.log10(F.col("n") + 1).alias("value")
     shared = spark.sparkContext.broadcast(
-        (model, Lookup(frequent.column("code").to_numpy().view(_U), np.log10(frequent.column("n").to_numpy() + 1.0)))
+        (lookup(sequences.where(common).select("code", F.col("score").alias("value"))), lookup(vocabulary.where(often).select("code", of_word)))
+    )
+    rare = sequences.where(~common).select(F.lit(order + 1).alias("kind"), "code", F.col("score").alias("value")).union(
+        vocabulary.where(~often).select("kind", "code", of_word)
     )
     of_end = float(np.log10(ends + 1))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        bytes_, known_words = shared.value
-        names = ["id", "code", "n_tokens", "n_known", "logs", "score"]
+        known_sequences, known_words = shared.value
+        kinds = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())])
+
+        def rows(own, kind, code, sums=None):
+            held = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(sums, kinds)], fields=list(kinds)) if sums else pa.nulls(len(own), kinds)
+            return pa.record_batch([pa.array(own), pa.array(np.full(len(own), kind, np.int32)), pa.array(code.view(np.int64)), held], ["id", "kind", "code", "sums"])
+
+        def settled(table, code, row, sizes):
+            """Sums and numbers of the values found per row, and which codes have none."""
+            at = table.find(code)
+            hit = at >= 0
+            return np.bincount(row[hit], table.values[0][at[hit]], sizes), np.bincount(row[hit], minlength=sizes), ~hit
+
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for texts in text_slices(batch.column(1), 1 << 20):
                 sizes = len(texts.offsets) - 1
                 own = ids[texts.first_row : texts.first_row + sizes]
                 codes, bounds = byte_sequences(texts, order)
-                score = np.add.reduceat(bytes_.log10(codes), bounds[:-1])
+                place = np.repeat(np.arange(sizes), np.diff(bounds))
+                score, _, left = settled(known_sequences, codes, place, sizes)
+                yield rows(own[place[left]], order + 1, codes[left])
                 found = words(texts)
                 row = np.repeat(np.arange(sizes), np.diff(found.rows))
-                at = known_words.find(found.code)
-                hit = at >= 0
-                logs = np.bincount(row[hit], known_words.values[0][at[hit]], sizes) + of_end
-                known = np.bincount(row[hit], minlength=sizes) + (ends > 0)
-                yield pa.record_batch(
-                    [pa.array(x) for x in (own, mix(own.astype(_U)).view(np.int64), np.diff(found.rows) + 1, known, logs, score)], names
-                )
-                rare = ~hit
-                none = pa.nulls(int(rare.sum()))
-                yield pa.record_batch(
-                    [pa.array(own[row[rare]]), pa.array(found.code[rare].view(np.int64)), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.float64()), none.cast(pa.float64())], names
-                )
-
-    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "id long, code long, n_tokens long, n_known long, logs double, score double")
-    seen = F.col("score").isNull() & F.col("n").isNotNull()
+                logs, known, left = settled(known_words, found.code, row, sizes)
+                yield rows(own[row[left]], WORD, found.code[left])
+                yield rows(own, UNLEARNT, mix(own.astype(_U)), [np.diff(found.rows) + 1, known + (ends > 0), logs + of_end, score])
+
+    sums = "struct<n_tokens: long, n_known: long, logs: double, score: double>"
+    rows = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, f"id long, kind int, code long, sums {sums}")
+    word = F.col("kind") == WORD
+    added = lambda of: F.coalesce(F.sum(F.when(of, F.col("value"))), F.lit(0.0))
     return (
-        rows.join(vocabulary.where(~often).select("code", "n"), "code", "left")
+        rows.join(rare, ["kind", "code"], "left")
         .groupBy("id")
         .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.count_if(seen)).alias("n_known"),
-            (F.sum("logs") + F.coalesce(F.sum(F.when(seen, F.log10(F.col("n") + 1))), F.lit(0.0))).alias("logs"),
-            F.sum("score").alias("score"),
+            F.sum("sums.n_tokens").alias("n_tokens"),
+            (F.sum("sums.n_known") + F.count_if(word & F.col("value").isNotNull())).alias("n_known"),
+            (F.sum("sums.logs") + added(word)).alias("logs"),
+            (F.sum("sums.score") + added(~word)).alias("score"),
         )
         .select(
             F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

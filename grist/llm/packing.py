@@ -57,7 +57,7 @@ def token_pieces(
 
     Columns: ``id_col``, ``piece`` (from 0), ``start`` (the document's tokens before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit ids). Only documents longer than
-    ``max_tokens`` are cut; their last piece may be shorter. A null text counts as empty and
+    ``max_tokens`` are cut; their first piece may be shorter. A null text counts as empty and
     gives the end id alone. ``tokenizer_path`` must be readable on every executor.
     """
 
@@ -68,8 +68,10 @@ def token_pieces(
             size = 0
             for key, text in zip(batch.column(0), batch.column(1)):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
-                for piece, start in enumerate(range(0, len(ids), max_tokens)):
-                    part = ids[start : start + max_tokens]
+                first = len(ids) % max_tokens or max_tokens
+                for piece, end in enumerate(range(first, len(ids) + 1, max_tokens)):
+                    start = max(end - max_tokens, 0)
+                    part = ids[start:end]
                     for column, value in zip(out, (key.as_py(), piece, start, len(part), part.tobytes())):
                         column.append(value)
                     size += len(part)

@@ -80,7 +80,9 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
     for i, text in enumerate(texts):
         pieces = sorted((r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows if r["doc_id"] == i)
         assert np.frombuffer(b"".join(p[3] for p in pieces), "<u4").tolist() == [*own.encode(text or "", add_special_tokens=False).ids, 0]
-        assert [p[1] for p in pieces] == [64 * k for k in range(len(pieces))]
+        total = sum(p[2] for p in pieces)
+        assert [p[2] for p in pieces] == [total % 64 or 64, *[64] * ((total - 1) // 64)]
+        assert [p[1] for p in pieces] == [sum(p[2] for p in pieces[:k]) for k in range(len(pieces))]
     for s in {r["sequence_id"] for r in rows}:
         inside = sorted((r["offset"], r["length"]) for r in rows if r["sequence_id"] == s)
         assert [o for o, _ in inside] == [sum(n for _, n in inside[:k]) for k in range(len(inside))] and sum(n for _, n in inside) <= 64

@@ -7,8 +7,9 @@ item and document are laid side by side: enough of the template must agree, and
 the item must correspond to one value of the document throughout, as it does in a question
 asked again with other values.
 
-The benchmark has a window at every word, documents only at every few, chosen so that any item
-quoted in full still shares one. All of it runs as DataFrame expressions.
+Both have a window at every word, so a partial or altered item is found wherever it stands, if
+one window is intact. Items shorter than a window are sought by one of their full length. All of
+it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from grist.session import discard, materialize
 from grist.sources.tables import read_table
 
 WINDOW_WORDS = 8
-LARGEST_STEP = 8
 BROADCAST_BYTES = 64 << 20
 NAME = "\u0001"  # put before names while templates are made
 # Units that may follow a number.
@@ -54,17 +54,14 @@ def template_of(words: Column) -> Column:
     return once(words, lambda all_: F.transform(all_, lambda word, i: placed(word, F.get(all_, i - 1))))
 
 
-def _windows(template: Column, step: int) -> Column:
-    """(at, hash) of the template's windows, beginning at every ``step``-th word from 0."""
+def _windows(template: Column, sizes: list[Column]) -> Column:
+    """(at, hash) of the template's windows of each of the ``sizes``, beginning at every word."""
 
-    def made(words: Column) -> Column:
-        last = F.floor((F.size(words) - WINDOW_WORDS) / step).cast("int")
-        return F.when(F.size(words) >= WINDOW_WORDS, F.transform(
-            F.sequence(F.lit(0), last),
-            lambda i: F.struct((i * step).alias("at"), F.xxhash64(F.slice(words, i * step + 1, WINDOW_WORDS)).alias("hash")),
-        ))
+    def made(words: Column, size: Column) -> Column:
+        starts = F.slice(F.sequence(F.lit(0), F.size(words)), F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(0)))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, size)).alias("hash")))
 
-    return once(template, made)
+    return once(template, lambda words: F.concat(*(made(words, size) for size in sizes)))
 
 
 def find_leaks(
@@ -75,22 +72,22 @@ def find_leaks(
 
     Columns: ``id_col``, ``item_col``, ``at`` (the document's word where the item begins; before
     0 if its first words are missing), ``share`` of the item's template found there, and
-    ``changed``, the number of values that differ. Items of fewer than 8 words are not searched.
-    Null texts match nothing; repeated items are each reported.
+    ``changed``, the number of values that differ. Items of fewer than 8 words are found only if
+    their whole template stands there. Null texts match nothing; repeated items are each reported.
     """
     items = materialize(
         benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("item_words"))
-        .withColumn("item_template", template_of(F.col("item_words"))).where(F.size("item_words") >= WINDOW_WORDS),
+        .withColumn("item_template", template_of(F.col("item_words"))).where(F.size("item_words") > 0),
         "items",
     )
-    shortest, total = items.agg(F.min(F.size("item_words")), F.sum(F.size("item_words"))).first()
-    step = max(1, min(LARGEST_STEP, (shortest or WINDOW_WORDS) - WINDOW_WORDS + 1))
-    sought = items.select("item", F.inline(_windows(F.col("item_template"), 1))).withColumnRenamed("at", "item_at")
+    size = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
+    sizes, total = items.agg(F.collect_set(size), F.sum(F.size("item_words"))).first()
+    sought = items.select("item", F.inline(_windows(F.col("item_template"), [size]))).withColumnRenamed("at", "item_at")
     if (total or 0) * 48 <= BROADCAST_BYTES:
         sought = F.broadcast(sought)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = (
-        texts.select("id", F.inline(_windows(template_of(words_of(F.col("text"))), step)))
+        texts.select("id", F.inline(_windows(template_of(words_of(F.col("text"))), [F.lit(n) for n in sizes or [WINDOW_WORDS]])))
         .join(sought, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("at")).distinct()
     )
     found = materialize(found, "found")

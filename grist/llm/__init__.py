@@ -13,6 +13,9 @@ that applies it to the tables of a data folder with production settings:
 * ``lm_score``            -- document probability by partial matching over bytes.
 * ``decontaminate``       -- benchmark passages found through canonical templates.
 * ``jaccard_join``        -- exact Jaccard links between documents, and their groups.
+* ``mixing``              -- documents of several sources, mixed to target sizes by hash thresholds.
+* ``lexical_search``      -- the best documents for query texts by their terms.
+* ``centroids``           -- vectors grouped around centroids, with exact distances.
 
 ``tokens`` and ``graph`` hold what several of them share.
 """

@@ -94,15 +94,16 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         at = to
 
 
-def words(texts: Texts, breaks: np.ndarray | None = None) -> Words:
+def words(texts: Texts, breaks: np.ndarray | None = None, breaking: np.ndarray = _SPACE) -> Words:
     """Words with 64-bit hash codes. ``breaks`` (ascending byte positions) replaces the row
-    bounds where words should be listed by other units, such as lines."""
+    bounds where words should be listed by other units, such as lines. ``breaking`` tells for each
+    of the 256 byte values whether it stands between words."""
     data, bounds = texts.data, texts.offsets if breaks is None else breaks
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    solid = ~_SPACE[data]
+    solid = ~breaking[data]
     opens = solid.copy()
     opens[1:] &= ~solid[:-1]
     cuts = bounds[(bounds > 0) & (bounds < n)]

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written: WeakKeyDictionary = WeakKeyDictionary()  # table -> the folder materialize made for it
 
 
@@ -38,10 +39,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table under the checkpoint root and return it read
     back. Later branches of a job read the table instead of recomputing ``df``, and a lost
-    executor does not send recomputation back through ``df``'s lineage."""
+    executor does not send recomputation back through ``df``'s lineage. The shuffle files of the
+    write are deleted with its end, as nothing can need them any more."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP_KEY, "false")
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_KEY, before)
     table = spark.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table

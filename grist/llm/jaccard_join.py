@@ -9,8 +9,8 @@ Two documents link when the Jaccard similarity of their sets of word shingles re
 2. Inside a tile every document is first paired with the tile's smallest id only. Bitmap
    signatures, wider for larger sets, bound each pair's overlap from above; pairs that pass are
    intersected exactly as arrays. Most groups of copies become connected here, at a cost linear in them.
-3. Only tiles that still hold documents of different groups are compared in full, large ones
-   block by block with the signatures. Pairs that meet in several tiles are checked as before.
+3. Only tiles that still hold documents of different groups are compared in full, by the
+   signatures, with equal sets as one. Pairs that pass in several tiles are checked as before.
 
 The result is one row per document; the links themselves are never listed within a group.
 """
@@ -31,8 +31,7 @@ from grist.session import discard, materialize
 from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
-BLOCK_ROWS = 1000
-SMALL_TILE = 64
+BLOCK_ROWS = 50_000  # larger tiles are compared block by block, by several tasks
 SPARE_PARTS = 4
 SHARED_TILES = 3  # linked documents share at least this many tiles
 _U = np.uint64
@@ -83,8 +82,9 @@ def differing_bits(a: bytes, b: bytes) -> int:
 
 
 def shingle_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns ``id``, ``n_shingles``, ``signature`` (1024 bits set by the shingles' hashes) and
-    ``wide`` (the same with more bits, for sets that would fill those; else null)."""
+    """Columns ``id``, ``n_shingles``, ``code`` (the same for equal sets), ``signature`` (1024 bits
+    set by the shingles' hashes) and ``wide`` (the same with more bits, for sets that would fill
+    those; else null)."""
 
     def run(batches):
         for batch in batches:
@@ -96,21 +96,22 @@ def shingle_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: s
                     [
                         batch.column(0).slice(first, len(sizes)),
                         pa.array(sizes),
+                        pa.array(np.diff(np.append(_U(0), np.cumsum(mix(values), dtype=_U))[rows]).view(np.int64)),
                         signatures(values, rows, np.full(len(sizes), SIGNATURE_BITS)),
                         pc.if_else(narrow, pa.scalar(None, pa.binary()), signatures(values, rows, widths)),
                     ],
-                    ["id", "n_shingles", "signature", "wide"],
+                    ["id", "n_shingles", "code", "signature", "wide"],
                 )
 
-    schema = "id long, n_shingles long, signature binary, wide binary"
+    schema = "id long, n_shingles long, code long, signature binary, wide binary"
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 
 
 def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Tile keys of the sets, as (row, key): linked sets share at least one key.
 
-    A set belongs to the band of its size, and also to the next band when a larger partner
-    may lie there. Linked sets differ in so few elements that ``SPARE_PARTS`` + 1 of their parts
+    A set belongs to the band of its size, and also to all later ones in which a larger partner
+    may lie. Linked sets differ in so few elements that ``SPARE_PARTS`` + 1 of their parts
     agree. Empty parts are left out unless a set has more than two, so linked sets share
     ``SHARED_TILES`` keys in any case. Sets that link only if equal emit as many keys of the
     whole set.
@@ -119,14 +120,14 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
     bands = size_bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(bands, sizes)
     found = []
-    for step in (0, 1):
+    for step in range(len(bands)):
         band = own + step
         fits = sizes > 0
         if step:
-            fits &= sizes * 100 >= percent * (bands[own] + 1)
+            fits &= sizes * 100 >= percent * (bands[np.minimum(band, len(bands)) - 1] + 1)
         used = np.flatnonzero(fits)
         if not len(used):
-            continue
+            break
         difference = largest_difference(2 * bands[band[used]], percent)
         parts = np.where(difference > 0, difference + 1 + SPARE_PARTS, 1)
         first = np.concatenate([[0], np.cumsum(parts)])
@@ -238,76 +239,63 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
     return links
 
 
-def _whole_tiles(batches) -> Iterator[tuple[np.ndarray, ...]]:
-    """The sorted rows in chunks that end where a tile ends: each row's tile (counted within the
-    chunk), whether the tile compares a block with itself, and the row's other columns."""
+def _whole_tiles(batches) -> Iterator[list[np.ndarray]]:
+    """The sorted rows in chunks that end where a tile ends. The tile's key and blocks become one
+    number; equal sets of a tile become one row; the others' columns follow."""
     held = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(c).to_numpy() for c in ("key", "i", "j", "block", "id", "root", "n_shingles")]
-        signatures = b"".join(batch.column("signature").to_pylist()) if "signature" in batch.schema.names else b""
-        columns.append(np.frombuffer(signatures, _U).reshape(batch.num_rows, len(signatures) // batch.num_rows // 8))
+        columns = [batch.column(c).to_numpy() for c in ("key", "i", "j", "n_shingles", "code", "block", "id", "root")]
+        columns.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), _U).reshape(batch.num_rows, SIGNATURE_BITS // 64))
         held = columns if held is None else [np.concatenate(c) for c in zip(held, columns)]
-        new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in held[:3]], axis=0)) + 1
-        if len(new):
-            yield _tile_rows([c[: new[-1]] for c in held])
-            held = [c[new[-1] :] for c in held]
+        ends = np.flatnonzero(np.any([c[1:] != c[:-1] for c in held[:3]], axis=0)) + 1
+        if len(ends):
+            yield _tile_rows([c[: ends[-1]] for c in held])
+            held = [c[ends[-1] :] for c in held]
     if held is not None:
         yield _tile_rows(held)
 
 
-def _tile_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    key, i, j, *rest = columns
-    new = np.any([c[1:] != c[:-1] for c in (key, i, j)], axis=0)
-    return np.concatenate([[0], np.cumsum(new)]), i == j, *rest
+def _tile_rows(columns: list[np.ndarray]) -> list[np.ndarray]:
+    tile = np.append(0, np.cumsum(np.any([c[1:] != c[:-1] for c in columns[:3]], axis=0)))
+    other = np.append(True, (tile[1:] != tile[:-1]) | np.any([c[1:] != c[:-1] for c in columns[3:5]], axis=0))
+    return [c[other] for c in (tile, columns[1] == columns[2], columns[3], *columns[5:])]
 
 
 def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents from different groups that share enough tiles, stored."""
+    """Pairs of documents from different groups that are likely to link, stored."""
     members = tiles.select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = (
         members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n"))
-        .where("x <> y").select("key", "n", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+        .where("x <> y").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
     )
-    members = materialize(members.join(mixed, "key"), "members")
-    zero = [F.lit(0).alias(c) for c in ("i", "j", "block")]
-    small = members.where(F.col("n") <= SMALL_TILE).select("key", *zero, "id", "root", F.lit(0).alias("n_shingles"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    large = (
-        members.where(F.col("n") > SMALL_TILE).withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rows = (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "root")
         .join(sets.drop("wide"), "id")
-        .select("key", "i", "j", "block", "id", "root", "n_shingles", "signature")
     )
 
     def compare(batches):
-        for tile, within, block, ids, root, n, bits in _whole_tiles(batches):
+        for tile, within, n, block, ids, root, bits in _whole_tiles(batches):
             # Every row meets the row 1, 2, ... places further on in its tile, all at once. Rows
             # are in order of size: once a partner is too large, all later ones are.
             last = np.searchsorted(tile, tile, "right")
             row, step = np.arange(len(tile)), 1
             while len(row := row[(row + step < last[row])]):
+                row = row[n[row + step] * percent <= n[row] * 100]
                 other = row + step
-                fits = n[other] * percent <= n[row] * 100
-                row, other = row[fits], other[fits]
                 new = (root[row] != root[other]) & (within[row] | (block[row] != block[other]))
                 x, y = row[new], other[new]
-                if bits.shape[1]:
-                    near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
-                    x, y = x[near], y[near]
-                x, y = ids[x], ids[y]
-                yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
+                x, y = ids[x[near]], ids[y[near]]
+                if len(x):
+                    yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
                 step += 1
 
-    def pairs(rows: DataFrame) -> DataFrame:
-        sorted_ = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles")
-        return sorted_.mapInArrow(compare, "a long, b long")
-
-    found = materialize(_often(pairs(small).union(pairs(large))), "rest")
-    discard(members)
-    return found
+    dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "code", "id")
+    return materialize(_often(dealt.mapInArrow(compare, "a long, b long")), "rest")
 
 
 def _often(pairs: DataFrame) -> DataFrame:

@@ -202,8 +202,9 @@ def _tiles(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Those of the pairs (a, b) that link, stored: bit counts first, then exact intersection."""
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.coalesce("wide", "signature").alias(f"s_{x}"))
+    """Those of the pairs (a, b) that link, stored: equal sets at once, others by bit counts first
+    and then by exact intersection."""
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("code").alias(f"c_{x}"), F.coalesce("wide", "signature").alias(f"s_{x}"))
 
     def bounded(batches):
         for batch in batches:
@@ -211,11 +212,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
                 continue
             total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             apart = np.array([differing_bits(a.as_py(), b.as_py()) for a, b in zip(batch.column("s_a"), batch.column("s_b"))])
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= largest_difference(total, percent)))
+            yield batch.select(["a", "b", "same"]).filter(pa.array(apart <= largest_difference(total, percent)))
 
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(alike).mapInArrow(bounded, "a long, b long"), "pairs")
-    needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+    compared = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).withColumn("same", F.expr("n_a = n_b AND c_a = c_b"))
+    passed = materialize(compared.mapInArrow(bounded, "a long, b long, same boolean"), "pairs")
+    likely = passed.where("NOT same").select("a", "b")
+    needed = materialize(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "needed")
 
     def arrays(batches):
         for batch in batches:
@@ -234,8 +237,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perce
         .join(held.select(F.col("id").alias("b"), F.col("elements").alias("e_b")), "b")
         .where(linked).select("a", "b")
     )
-    links = materialize(links, "links")
-    discard(likely, held)
+    links = materialize(links.union(passed.where("same").select("a", "b")), "links")
+    discard(passed, needed, held)
     return links
 
 

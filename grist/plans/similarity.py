@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.functions.hashing import hash_family
-from grist.operators import similarity
+from grist.operators import segments, similarity
 from grist.session import materialize
 from grist.sources.sinks import write_parquet
 from grist.sources.tables import read_table
@@ -18,6 +18,12 @@ BANDS = 6
 SEED = 1
 
 
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten segments of users with a similar taste, by the genres of the movies they rated."""
+    profiles = segments.genre_profiles(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return segments.segment_profiles(materialize(profiles, "genre-profiles"), 10, 42).select("user_id", "n_movies", "segment")
+
+
 def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's set of rated movies, for users with more than 100 movies."""
     return similarity.user_item_sets(read_table(spark, data_dir, "ratings"), MIN_ITEMS)

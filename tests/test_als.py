@@ -6,7 +6,9 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from grist.operators import als, metrics
+from grist.operators import als, intervals, metrics, popularity
+from grist.plans import als as jobs
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -87,8 +89,6 @@ def test_grid_search_selects_lowest_rmse(spark, low_rank):
 
 
 def test_train_from_path_and_evaluate_saved_model(spark, low_rank, scratch):
-    from grist.plans import als as jobs
-
     train, held = low_rank
     train_path, valid_path, test_path = (f"{scratch}/{n}" for n in ("train", "validation", "test"))
     train.write.parquet(train_path)
@@ -113,3 +113,113 @@ def test_ties_at_the_cut_keep_the_smallest_ids(spark):
     best = sorted(scores, key=lambda r: (-r["score"], r["movie_id"]))[:5]
     got = als.recommend(model, rows.select("user_id"), 5).where("user_id = 1").orderBy("rank").collect()
     assert [r["movie_id"] for r in got] == [r["movie_id"] for r in best]
+
+
+def test_candidates_are_ranked_among_themselves(spark, low_rank):
+    train, held = low_rank
+    twin = train.where("movie_id = 3").withColumn("movie_id", F.lit(100).cast("long"))  # rated like movie 3
+    model = als.fit(train.unionByName(twin), rank=3, max_iter=5, reg=0.1, seed=3)
+    extra = [(0, 3), (0, 100), (0, 3), (0, 555), (777, 3)]
+    candidates = held.select("user_id", "movie_id").union(spark.createDataFrame(extra, "user_id long, movie_id long"))
+    got = als.rank_candidates(model, candidates.union(candidates), 4).collect()
+    f = {(r["kind"], r["id"]): r["features"] for r in als.factor_rows(model).collect()}
+    scores = {}
+    for u, m in {tuple(r) for r in candidates.collect()}:
+        if ("user", u) in f and ("item", m) in f:
+            scores.setdefault(u, {})[m] = float(numpy.dot(f["user", u], f["item", m]))
+    by_user = {}
+    for r in got:
+        assert r["prediction"] == pytest.approx(scores[r["user_id"]][r["movie_id"]], rel=1e-4)
+        by_user.setdefault(r["user_id"], []).append((r["prediction"], r["rnk"], r["movie_id"]))
+    assert set(by_user) == set(scores) and {777, 555}.isdisjoint(by_user)
+    for user, rows in by_user.items():
+        assert len({m for _, _, m in rows}) == len(rows) >= min(4, len(scores[user]))
+        for prediction, rnk, _ in rows:
+            assert rnk == 1 + sum(p > prediction for p, _, _ in rows) <= 4
+    ranks = {m: rnk for _, rnk, m in by_user[0]}
+    assert ranks.get(3) == ranks.get(100)  # equal predictions share a rank, also at the end
+
+
+def test_grid_search_can_rank_heldout_movies_only(spark, low_rank):
+    train, held = low_rank
+    truth = metrics.top_rated_items(held, 3).select(F.lit("validation").alias("split"), "user_id", "movie_id").distinct()
+    everything = als.grid_search(train, held, truth, (2,), (0.01,), 5, 3)
+    own = als.grid_search(train, held, truth, (2,), (0.01,), 5, 3, heldout_only=True)
+    plain = als.grid_search(train, held, None, (2,), (0.01,), 5, 3)
+    assert own[0]["rmse"] == pytest.approx(everything[0]["rmse"]) and plain[0]["rmse"] == pytest.approx(own[0]["rmse"])
+    assert own[0]["precision_at_k"] > everything[0]["precision_at_k"] and "map" not in plain[0]
+
+
+def labelled(low_rank, spark):
+    train, held = low_rank
+    half = F.when(F.col("user_id") < 20, "validation").otherwise("test")
+    unknown = spark.createDataFrame([(900, 1, 3.0, 0), (901, 2, None, 0)], train.schema)
+    silent = spark.createDataFrame([(901, 3, None, 0)], train.schema)  # no rating to learn from
+    return (
+        train.unionByName(silent).withColumn("split", F.lit("train"))
+        .unionByName(held.withColumn("split", half)).unionByName(unknown.withColumn("split", F.lit("test")))
+    )
+
+
+def test_the_best_setting_is_refitted_saved_and_compared(spark, low_rank, scratch):
+    rows = labelled(low_rank, spark)
+    report = jobs.tune_and_compare(spark, rows, f"{scratch}/model", (1, 3), (0.01, 5.0), 8)
+    assert report.columns == ["model", "rank", "reg_param", "n_users", "map_at_k", "precision_at_k", "ndcg_at_k"]
+    found = {r["model"]: r for r in report.collect()}
+    tried = als.grid_search(rows.where("split = 'train'"), rows.where("split = 'validation'"), None, (1, 3), (0.01, 5.0), 5)
+    best = next(r for r in tried if r["selected"])
+    assert (found["als"]["rank"], found["als"]["reg_param"]) == (best["rank"], best["reg_param"])
+    assert (found["popularity"]["rank"], found["popularity"]["reg_param"]) == (None, None)
+    assert found["als"]["n_users"] == found["popularity"]["n_users"] == 20
+    assert als.load(f"{scratch}/model").rank == best["rank"]
+    # Other test ratings change neither the choice nor the model.
+    changed = rows.withColumn("rating", F.when(F.col("split") == "test", 0.5).otherwise(F.col("rating")))
+    jobs.tune_and_compare(spark, changed, f"{scratch}/other", (1, 3), (0.01, 5.0), 8)
+    saved = [{(r["kind"], r["id"]): r["features"] for r in als.factor_rows(als.load(f"{scratch}/{m}")).collect()} for m in ("model", "other")]
+    assert saved[0].keys() == saved[1].keys()
+    assert all(saved[0][x] == pytest.approx(saved[1][x], rel=1e-3, abs=1e-4) for x in saved[0])
+
+
+def test_both_recommenders_are_measured_on_the_same_users(spark, low_rank):
+    rows = labelled(low_rank, spark)
+    model = als.fit(rows.where("split = 'train'"), rank=3, max_iter=8, reg=0.01, seed=3)
+    found = jobs.compare_with_popularity(rows, model, 2000, 5)
+    assert found.columns == ["metric", "n_users", "als", "popularity", "difference", "low", "high"]
+    truth = {r["user_id"]: set(r["ms"]) for r in rows.where("split = 'test'").groupBy("user_id").agg(F.collect_set("movie_id").alias("ms")).collect()}
+    lists = {}
+    for r in als.recommend(model, rows.select("user_id").where("user_id >= 20").distinct(), 5).collect():
+        lists.setdefault(r["user_id"], set()).add(r["movie_id"])
+    popular = {r["movie_id"] for r in popularity.top_popular_items(popularity.item_popularity(rows.where("split = 'train'")), 5).collect()}
+    users = range(20, 40)
+    row = {r["metric"]: r for r in found.collect()}
+    assert set(row) == {"map_at_k", "precision_at_k", "ndcg_at_k"} and row["precision_at_k"]["n_users"] == 20
+    assert row["precision_at_k"]["als"] == pytest.approx(sum(len(lists[u] & truth[u]) for u in users) / 100)
+    assert row["precision_at_k"]["popularity"] == pytest.approx(sum(len(popular & truth[u]) for u in users) / 100)
+    assert all(r["low"] <= r["difference"] <= r["high"] for r in row.values())
+
+
+def test_intervals_are_repeatable_and_as_wide_as_theory_says(spark):
+    rng = numpy.random.default_rng(5)
+    values = [(i, float(numpy.round(rng.normal(0.1, 0.3), 2)), float(rng.random() < 0.2), 0.0) for i in range(5000)]
+    rows = spark.createDataFrame([*values, (9999, None, 1.0, 0.0)], "id long, a double, b double, same double")
+    found = {r["metric"]: r for r in intervals.mean_intervals(rows, ["a", "b", "same"]).collect()}
+    for i, name in enumerate("ab", 1):
+        column = numpy.array([v[i] for v in values])
+        half = 1.96 * column.std() / len(column) ** 0.5
+        assert found[name]["low"] == pytest.approx(column.mean() - half, abs=0.15 * half)
+        assert found[name]["high"] == pytest.approx(column.mean() + half, abs=0.15 * half)
+    assert (found["same"]["low"], found["same"]["high"]) == (0, 0)
+    again = intervals.mean_intervals(rows.repartition(7), ["a", "b", "same"])
+    assert {r["metric"]: r for r in again.collect()} == found
+    assert found["a"] != {r["metric"]: r for r in intervals.mean_intervals(rows, ["a", "b"], seed=1).collect()}["a"]
+
+
+def test_heldout_rankings_of_a_data_folder(spark):
+    """A small model is enough: which rows appear does not depend on its size."""
+    folder = data_dir("sf0.001")
+    found = jobs.als_rank_heldout(spark, folder, rank=5)
+    assert found.columns == ["user_id", "rnk", "movie_id", "prediction"]
+    rows = jobs.labelled_ratings(spark, folder).collect()
+    users, movies = ({r[c] for r in rows if r.split == "train" and r.rating is not None} for c in ("user_id", "movie_id"))
+    expected = {(r.user_id, r.movie_id) for r in rows if r.split == "validation" and r.user_id in users and r.movie_id in movies}
+    assert {(r.user_id, r.movie_id) for r in found.collect()} == expected and expected

@@ -82,19 +82,29 @@ def find_leaks(
     )
     size = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
     sizes, total = items.agg(F.collect_set(size), F.sum(F.size("item_words"))).first()
-    sought = items.select("item", F.inline(_windows(F.col("item_template"), [size]))).withColumnRenamed("at", "item_at")
+    # A window of placeholders alone fits any row of numbers. It is sought only if the item has no other.
+    tells = lambda words: F.exists(words, lambda word: word >= ":")
+    sought = items.withColumn("length", F.size("item_words")).select("item", "length", "item_template", size.alias("size"), F.inline(_windows(F.col("item_template"), [size])))
+    sought = sought.where(tells(F.slice("item_template", F.col("at") + 1, F.col("size"))) | ~tells(F.col("item_template")))
+    sought = sought.select("item", "length", F.col("at").alias("item_at"), "hash")
     if (total or 0) * 48 <= BROADCAST_BYTES:
         sought = F.broadcast(sought)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = (
         texts.select("id", F.inline(_windows(template_of(words_of(F.col("text"))), [F.lit(n) for n in sizes or [WINDOW_WORDS]])))
-        .join(sought, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("at")).distinct()
+        .join(sought, "hash").select("id", "item", "length", (F.col("at") - F.col("item_at")).alias("at")).distinct()
     )
-    found = materialize(found, "found")
+    found = materialize(found.groupBy("id").agg(F.collect_list(F.struct("item", "length", "at")).alias("places")), "found")
+
+    def beside(words: Column) -> Column:
+        """The document's words at every place, as many as the item has."""
+        part = lambda p: F.slice(words, F.greatest(p["at"], F.lit(0)) + 1, p["length"] + F.least(p["at"], F.lit(0)))
+        return F.transform("places", lambda p: F.struct(p["item"].alias("item"), p["length"].alias("length"), p["at"].alias("at"), part(p).alias("words")))
+
     aligned = materialize(
-        texts.join(found, "id").join(items, "item")
-        .withColumn("words", F.slice(words_of(F.col("text")), F.greatest(F.col("at"), F.lit(0)) + 1, F.size("item_words") + F.least("at", F.lit(0))))
-        .withColumn("template", template_of(F.col("words"))).drop("text"),
+        texts.join(found, "id").select("id", F.inline(once(words_of(F.col("text")), beside)))
+        .join(items.withColumn("length", F.size("item_words")), ["item", "length"])
+        .withColumn("template", template_of(F.col("words"))),
         "aligned",
     )
     skipped = F.greatest(-F.col("at"), F.lit(0))

@@ -5,7 +5,8 @@ loose generators propose many more candidates: addresses with written-out "at" a
 any run of digits and separators. Each candidate is described by its format and by the words
 around it. Gradient-boosted trees learn from a bounded sample of candidates which of them the
 patterns confirm, without seeing the marks the patterns test for, and so recognise data that
-lacks just those marks. The threshold is set on held-out candidates for a wanted precision.
+lacks just those marks. The threshold is set for a wanted precision on all candidates that the
+trees have not learnt from.
 
 Every text is scanned once; only its spans travel on. All of it runs in Spark's own operators.
 """
@@ -26,16 +27,17 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_CANDIDATES = 50_000
 CONTEXT = 24
 # A run of digits or name characters is tried from its start only, or from where the match
-# before it ended: starting later in the run never finds anything else.
+# before it ended: starting later in the run never finds anything else. Repeated groups are
+# possessive, as the regex engine would go one call deeper with each repetition otherwise.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]+){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE_EMAIL = (
     r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\s?(?:@|\(at\)|\[at\]|\sat\s)\s?[a-z0-9-]++"
-    r"(?:\s?(?:\.|\(dot\)|\[dot\]|\sdot\s)\s?[a-z0-9-]++)+"
+    r"(?:\s?(?:\.|\(dot\)|\[dot\]|\sdot\s)\s?[a-z0-9-]++)++"
 )
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[\x20()./_-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])"
 # Words before a number or address that announce personal data.
@@ -139,8 +141,8 @@ def find_personal_data(
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     rows = spans.select("id", "base", F.explode("found").alias("c")).select("id", "c.*", F.exists("base", lambda b: overlap(b, F.col("c"))).cast("int").alias("label"))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.na.fill(0, list(FEATURES)))
-    order = F.xxhash64("id", "start", "kind")
-    sample = materialize(rows.select("features", "label", order.alias("order")).orderBy("order").limit(sample_candidates), "sample")
+    rows = rows.withColumn("order", F.xxhash64("id", "start", "kind"))
+    sample = materialize(rows.select("features", "label", "order").orderBy("order").limit(sample_candidates), "sample")
     held = F.pmod("order", F.lit(4)) == 0
     kinds = {(r[0], r[1]) for r in sample.select("label", held).distinct().collect()}
     result = spans.select("id", "base")
@@ -149,7 +151,8 @@ def find_personal_data(
         return result.select(F.col("id").alias(id_col), "base", nothing.alias("added"))
     trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(sample.where(~held))
     chance = vector_to_array("probability")[1]
-    cut = _threshold(trees.transform(sample.where(held)).select(F.round(chance, 2).alias("p"), "label"), precision)
+    unseen = rows.where(held | (F.col("order") > sample.agg(F.max("order")).first()[0]))
+    cut = _threshold(trees.transform(unseen.select("features", "label")).select(F.round(chance, 2).alias("p"), "label"), precision)
     chosen = trees.transform(rows.where("label = 0")).withColumn("p", chance).where(F.col("p") >= cut)
     added = chosen.groupBy("id").agg(F.collect_list(F.struct("p", "kind", "start", "end")).alias("all"))
     better = lambda a, b: (a["p"] > b["p"]) | ((a["p"] == b["p"]) & ((a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["kind"] < b["kind"]))))

@@ -32,8 +32,9 @@ from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
 BLOCK_ROWS = 50_000  # larger tiles are compared block by block, by several tasks
-SPARE_PARTS = 4
-SHARED_TILES = 3  # linked documents share at least this many tiles
+SPARE_PARTS, SPARE_SHARE = 4, 8  # parts beyond those that may differ: so many, and one in so many
+EMPTY_PARTS = 2  # so many empty parts of a set make no tiles
+NEED_BITS = 14  # the low bits of a tile's key: how many tiles linked documents share at least
 _U = np.uint64
 
 
@@ -111,10 +112,10 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
     """Tile keys of the sets, as (row, key): linked sets share at least one key.
 
     A set belongs to the band of its size, and also to all later ones in which a larger partner
-    may lie. Linked sets differ in so few elements that ``SPARE_PARTS`` + 1 of their parts
-    agree. Empty parts are left out unless a set has more than two, so linked sets share
-    ``SHARED_TILES`` keys in any case. Sets that link only if equal emit as many keys of the
-    whole set.
+    may lie. Linked sets differ in so few elements that more than the spare parts agree. Empty
+    parts are left out unless a set has more than ``EMPTY_PARTS``. How many keys linked sets
+    share in any case is part of the key; it grows with their size, which tells large sets apart
+    that have some passages in common. Sets that link only if equal emit three keys of the whole set.
     """
     sizes = np.diff(rows)
     bands = size_bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
@@ -129,7 +130,9 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
         if not len(used):
             break
         difference = largest_difference(2 * bands[band[used]], percent)
-        parts = np.where(difference > 0, difference + 1 + SPARE_PARTS, 1)
+        spare = SPARE_PARTS + difference // SPARE_SHARE
+        parts = np.where(difference > 0, difference + 1 + spare, 1)
+        need = np.where(difference > 0, spare + 1 - EMPTY_PARTS, 3)
         first = np.concatenate([[0], np.cumsum(parts)])
         element = np.repeat(rows[used], sizes[used]) + _within(sizes[used])
         value = values[element]
@@ -141,12 +144,14 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
         filled = np.bincount(part, minlength=first[-1]) > 0
         owner = np.repeat(np.arange(len(used)), parts)
         empty = np.bincount(owner[~filled], minlength=len(used))
-        emit = filled | (empty > SPARE_PARTS + 1 - SHARED_TILES)[owner]
+        emit = filled | (empty > EMPTY_PARTS)[owner]
         tile = (band[used][owner].astype(_U) << _U(32)) + _within(parts).astype(_U)
         key = mix(mix(low + _U(1)) + mix(high) * _U(3) + mix(tile) * _U(5))
-        found.append((used[owner[emit]], key[emit]))
+        low_bits = _U((1 << NEED_BITS) - 1)
+        with_need = lambda key, owner: (key & ~low_bits) | np.minimum(need[owner].astype(_U), low_bits)
+        found.append((used[owner[emit]], with_need(key[emit], owner[emit])))
         whole = np.flatnonzero(parts[owner] == 1)
-        found += [(used[owner[whole]], mix(key[whole] + _U(n))) for n in range(1, SHARED_TILES)]
+        found += [(used[owner[whole]], with_need(mix(key[whole] + _U(n)), owner[whole])) for n in (1, 2)]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, _U)
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
@@ -263,7 +268,7 @@ def _whole_tiles(batches) -> Iterator[list[np.ndarray]]:
 def _tile_rows(columns: list[np.ndarray]) -> list[np.ndarray]:
     tile = np.append(0, np.cumsum(np.any([c[1:] != c[:-1] for c in columns[:3]], axis=0)))
     other = np.append(True, (tile[1:] != tile[:-1]) | np.any([c[1:] != c[:-1] for c in columns[3:5]], axis=0))
-    return [c[other] for c in (tile, columns[1] == columns[2], columns[3], *columns[5:])]
+    return [c[other] for c in (tile, _need(columns[0]), columns[1] == columns[2], columns[3], *columns[5:])]
 
 
 def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -281,7 +286,7 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
     )
 
     def compare(batches):
-        for tile, within, n, block, ids, root, bits in _whole_tiles(batches):
+        for tile, need, within, n, block, ids, root, bits in _whole_tiles(batches):
             # Every row meets the row 1, 2, ... places further on in its tile, all at once. Rows
             # are in order of size: once a partner is too large, all later ones are.
             last = np.searchsorted(tile, tile, "right")
@@ -292,17 +297,23 @@ def _across(tiles: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -
                 new = (root[row] != root[other]) & (within[row] | (block[row] != block[other]))
                 x, y = row[new], other[new]
                 near = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1) <= largest_difference(n[x] + n[y], percent)
-                x, y = ids[x[near]], ids[y[near]]
+                least, x, y = need[x[near]], ids[x[near]], ids[y[near]]
                 if len(x):
-                    yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+                    yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(least)], ["a", "b", "need"])
                 step += 1
 
     dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "n_shingles", "code", "id")
-    return materialize(_often(dealt.mapInArrow(compare, "a long, b long")), "rest")
+    return materialize(_often(dealt.mapInArrow(compare, "a long, b long, need long")), "rest")
+
+
+def _need(key):
+    """How many tiles linked documents share at least, from the key of one of them."""
+    return key & ((1 << NEED_BITS) - 1)
 
 
 def _often(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED_TILES).select("a", "b")
+    """The pairs (a, b) that share enough tiles; each tile gives a row with its ``need``."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
 
 
 def jaccard_groups(
@@ -319,7 +330,8 @@ def jaccard_groups(
     sets = materialize(shingle_sets(docs, shingle_words, id_col, text_col), "sets")
     tiles = materialize(_tiles(docs, shingle_words, percent, id_col, text_col), "tiles")
     verify = lambda pairs: _linked(pairs, docs, sets, shingle_words, percent, id_col, text_col)
-    links = verify(_often(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"))))
+    need = F.col("key").bitwiseAND((1 << NEED_BITS) - 1)
+    links = verify(_often(tiles.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b"), need.alias("need"))))
     roots = materialize(components(links), "roots")
     rest = _across(tiles, sets, roots, percent)
     discard(tiles)

@@ -79,31 +79,14 @@ def band_candidates(signatures: DataFrame, bands: int, rows_per_band: int, user:
 def pair_overlap(pairs: DataFrame, ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
     """Exact overlap |A and B| and Jaccard |A and B| / |A or B| of each pair's item sets.
 
-    Long form throughout: the pair is joined to a's distinct items, then to b's items on
-    (b, item); the overlap is a count and the set sizes come from a per-user count.
+    Each user's items are gathered into one array, which is joined to the pairs once per side.
+    So a pair stays one row, however many items its users have.
     """
-    distinct = ratings.select(user, item).distinct()
-    sizes = distinct.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
-    a_items = distinct.select(F.col(user).alias("a"), F.col(item).alias("_item"))
-    b_items = distinct.select(F.col(user).alias("b"), F.col(item).alias("_item"))
-    shared = (
-        pairs.select("a", "b")
-        .join(a_items, "a")
-        .join(b_items, ["b", "_item"])
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("overlap"))
-    )
-    with_shared = pairs.select("a", "b").join(shared, ["a", "b"], "left").fillna(0, ["overlap"])
-    na = sizes.select(F.col(user).alias("a"), F.col("_n").alias("_na"))
-    nb = sizes.select(F.col(user).alias("b"), F.col("_n").alias("_nb"))
-    return (
-        with_shared.join(na, "a")
-        .join(nb, "b")
-        .select(
-            "a", "b", F.col("overlap").cast("int").alias("overlap"),
-            (F.col("overlap") / (F.col("_na") + F.col("_nb") - F.col("overlap"))).alias("jaccard"),
-        )
-    )
+    sets = ratings.select(user, item).distinct().groupBy(user).agg(F.collect_list(item).alias("_items"))
+    side = lambda name: sets.select(F.col(user).alias(name), F.col("_items").alias(f"_{name}"))
+    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    counted = joined.select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("overlap"), (F.size("_a") + F.size("_b")).alias("_both"))
+    return counted.select("a", "b", "overlap", (F.col("overlap") / (F.col("_both") - F.col("overlap"))).alias("jaccard"))
 
 
 def lsh_candidate_pairs(ratings: DataFrame, min_items: int = 100, num_perm: int = 30, bands: int = 6, seed: int = 1) -> DataFrame:

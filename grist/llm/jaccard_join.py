@@ -32,7 +32,7 @@ from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
 BLOCK_ROWS = 50_000  # larger tiles are compared block by block, by several tasks
-SPARE_PARTS, SPARE_SHARE = 4, 8  # parts beyond those that may differ: so many, and one in so many
+SPARE_PARTS, SPARE_SHARE = 4, 32  # parts beyond those that may differ: so many, and one in so many
 EMPTY_PARTS = 2  # so many empty parts of a set make no tiles
 NEED_BITS = 14  # the low bits of a tile's key: how many tiles linked documents share at least
 _U = np.uint64

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -113,6 +113,36 @@ def max_temperature_range(daily_ranges: DataFrame) -> DataFrame:
     return daily_ranges.groupBy("station_id").agg(F.max("t_range").alias("t_range"))
 
 
+def warm_spells(observations: DataFrame, share: float = 0.9, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive dates that are warm for station and season.
+
+    A date is warm if the station's highest TMAX of that date is above the smallest of its
+    daily maxima in the same calendar month, over all years, that at least ``share`` of them
+    don't exceed. A date without a valid maximum ends a run; the end of a month doesn't.
+    Returns (station_id, start_date, n_days, peak).
+
+    The daily maxima are spread by station once, which serves both windows; a station has at
+    most one row per date.
+    """
+    maxima = daily_extremes(observations.where(F.col("element") == "TMAX"))
+    date = calendar_date(F.col("year"), F.col("month"), F.col("day"))
+    daily = maxima.select("station_id", "month", date.alias("date"), "tmax").where(F.col("date").isNotNull())
+    threshold = F.expr(f"percentile_disc({share}D) WITHIN GROUP (ORDER BY tmax)").over(Window.partitionBy("station_id", "month"))
+    warm = (
+        daily.repartition("station_id").withColumn("_threshold", threshold)
+        .where(F.col("tmax") > F.col("_threshold"))
+    )
+    # Dates of one run lie as many days after its start as they have places in the order.
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("date"))
+    return (
+        warm.withColumn("_run", F.date_sub("date", place))
+        .groupBy("station_id", "_run")
+        .agg(F.min("date").alias("start_date"), F.count("*").cast("int").alias("n_days"), F.max("tmax").alias("peak"))
+        .where(F.col("n_days") >= min_days)
+        .drop("_run")
+    )
+
+
 def line_state(line_col: str = "line") -> Column:
     """'good', 'blank' or 'bad' for a station line; NULL for a NULL line.
 

@@ -30,6 +30,11 @@ def max_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.max_temperature_range(daily_temperature_range(spark, data_dir))
 
 
+def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's runs of at least three days that are unusually warm for the season."""
+    return climate.warm_spells(valid_observations(spark, data_dir))
+
+
 def station_lines(spark: SparkSession, folder: str, pattern: str = "*.dly") -> DataFrame:
     """(file_name, line) for every line of the station files in ``folder`` matching ``pattern``."""
     return read_text_glob(spark, folder, pattern).withColumnRenamed("value", "line")
@@ -100,3 +105,22 @@ WHERE tmax IS NOT NULL AND tmin IS NOT NULL
 MAX_TEMPERATURE_RANGE_SQL = f"""
 SELECT station_id, max(t_range) AS t_range FROM ({DAILY_TEMPERATURE_RANGE_SQL}) d GROUP BY station_id
 """
+
+WARM_SPELLS_SQL = f"""
+WITH g AS (
+  SELECT station_id, month, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, max(value) AS tmax
+  FROM ({VALID_OBSERVATIONS_SQL}) v WHERE element = 'TMAX' GROUP BY ALL
+), d AS (
+  SELECT *, count(*) OVER (PARTITION BY station_id, month ORDER BY tmax) AS below,
+         count(*) OVER (PARTITION BY station_id, month) AS n
+  FROM g WHERE date IS NOT NULL
+), t AS (
+  SELECT station_id, month, min(tmax) AS threshold FROM d WHERE 10 * below >= 9 * n GROUP BY station_id, month
+), w AS (
+  SELECT station_id, date, tmax,
+         date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER) AS run
+  FROM d JOIN t USING (station_id, month) WHERE tmax > threshold
+)
+SELECT station_id, min(date) AS start_date, CAST(count(*) AS INTEGER) AS n_days, max(tmax) AS peak
+FROM w GROUP BY station_id, run HAVING count(*) >= 3
+"""

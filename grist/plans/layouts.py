@@ -63,6 +63,14 @@ def people_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, out, PEOPLE_SCHEMA)
 
 
+def people_layout_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People stored once for three lookups: by zipcode, by last name, and by a first name that
+    may not occur. Each reads only a small part of the row groups."""
+    out = scratch_path(spark, "people-lookups")
+    sinks.write_lookup_blocks(read_table(spark, data_dir, "people"), out, "zipcode", "last_name", "first_name")
+    return read_parquet(spark, out, PEOPLE_SCHEMA)
+
+
 def orders_by_zipcode_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total orders per zipcode, computed from the layout clustered by zipcode: each task
     finds whole zipcodes in its files, so the partial aggregation already yields finals."""

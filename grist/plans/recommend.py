@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grist.operators import metrics, popularity, splits
+from grist.operators.similar_items import similar_items
 from grist.session import materialize as materialize_table
 from grist.session import scratch_path
 from grist.sources.tables import read_table
@@ -92,6 +93,11 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.current_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the twenty movies that the same users rate alike."""
+    return similar_items(current_ratings(spark, data_dir))
+
+
 def _train(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("split") == "train")
 
@@ -292,3 +298,21 @@ SELECT split, count(*) AS n_users, avg(map) AS map, avg(precision_at_k) AS preci
        avg(ndcg_at_k) AS ndcg_at_k, avg(mrr) AS mrr
 FROM ({POPULARITY_USER_METRICS_SQL}) m GROUP BY split
 """
+
+SIMILAR_MOVIES_SQL = f"""
+WITH c AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS x FROM ({CURRENT_RATINGS_SQL}) r),
+l AS (SELECT movie_id, sqrt(sum(x * x)) AS length FROM c GROUP BY movie_id),
+p AS (
+  SELECT a.movie_id, b.movie_id AS other, sum(a.x * b.x) AS dot, count(*) AS n_users
+  FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY a.movie_id, b.movie_id HAVING count(*) >= 10
+), s AS (
+  SELECT p.movie_id, other, round(dot / (l.length * m.length), 6) AS similarity, n_users
+  FROM p JOIN l ON l.movie_id = p.movie_id JOIN l m ON m.movie_id = p.other
+  WHERE l.length > 0 AND m.length > 0
+)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other) AS INTEGER) AS rank,
+       other, similarity, n_users
+FROM s WHERE similarity > 0
+QUALIFY rank <= 20
+"""

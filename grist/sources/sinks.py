@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,50 @@ def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "
     ranged.sortWithinPartitions(*order).write.mode(mode).parquet(path)
 
 
+def write_lookup_blocks(
+    df: DataFrame, path: str, slice_by: str, sort_by: str, bloom: str, rows_per_block: int = 1_000_000,
+    least_slices: int = 8, mode: str = "overwrite",
+) -> None:
+    """Write so that looking up one value of any of three columns skips most row groups.
+
+    Rows are cut into files by ranges of ``slice_by``, and each file into row groups by ranges of
+    ``sort_by``, with as many files as row groups in a file. Either column's statistics then rule
+    out all but about one in ``sqrt(number of row groups)``. ``bloom`` gets a Bloom filter per row
+    group, which rules out values that don't occur even where they sort between others.
+
+    A row group takes ``rows_per_block`` rows, or fewer if there would be less than
+    ``least_slices`` files. A hash of the whole row ends the range key, so a value that many
+    rows share spans several files.
+    """
+    rows = df.count()
+    slices = max(least_slices, math.ceil(math.sqrt(rows / rows_per_block)))
+    block = max(1, math.ceil(rows / slices**2))
+    whole_row = F.xxhash64(*[F.col(c) for c in df.columns])
+    (
+        df.repartitionByRange(slices, F.col(slice_by).asc_nulls_first(), whole_row)
+        .sortWithinPartitions(F.col(sort_by).asc_nulls_first())
+        .write.mode(mode)
+        .option("parquet.block.row.count.limit", block)
+        .option(f"parquet.bloom.filter.enabled#{bloom}", "true")
+        .option(f"parquet.bloom.filter.expected.ndv#{bloom}", block)
+        # Parquet leaves the filter out where a dictionary already lists all values.
+        .option(f"parquet.enable.dictionary#{bloom}", "false")
+        .parquet(path)
+    )
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+    """Store as the catalog table ``table`` with files at ``path``, divided by a hash of ``key``.
+
+    Tables with the same number of buckets join on the key, and total by it, without a
+    shuffle. Rows are brought together first, so each bucket is one sorted file.
+    """
+    (
+        df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        .option("path", path).saveAsTable(table)
+    )
+
+
 def write_single_file(df: DataFrame, path: str, sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write one part file, sorted by ``sort_by``. A global sort lands in one partition,
     so this is for results small enough for one writer task."""

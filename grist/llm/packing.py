@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ def byte_bpe(path: str):
     """An encoder (text -> ids) of a byte-level BPE vocabulary stored as tokenizer JSON.
 
     Ids of such a vocabulary are its merge ranks, so the faster rank-based encoder gives the
-    same ids as the file's own tokenizer. Special tokens in a text are ordinary text.
+    same ids as the file's own tokenizer. Special tokens that stand in a text get their own ids.
     """
     import tiktoken
 
@@ -44,9 +45,10 @@ def byte_bpe(path: str):
     of_char = {chr(b): b for b in plain} | {
         chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))
     }
-    special = {t["content"] for t in stored["added_tokens"]}
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
     ranks = {bytes(of_char[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")
 
 
 def token_pieces(
@@ -162,7 +164,9 @@ def pack_pieces(
             yield packed()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(F.xxhash64(id_col, "piece")).mapInPandas(run, f"{fields}, sequence_id long, offset long")
+    # In a fixed order, a task that runs again after a loss packs its share as before.
+    dealt = pieces.repartition(F.xxhash64(id_col, "piece")).sortWithinPartitions(id_col, "piece")
+    return dealt.mapInPandas(run, f"{fields}, sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,6 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     texts = ["", None, "  a  b\n\n c\t x", "<|endoftext|> it's \U0001f600 1234 ñé", "many words " * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack_pieces(packing.token_pieces(docs, path, max_tokens=64), max_tokens=64).collect()

@@ -87,7 +87,6 @@ def start_top_cooccurring_item(rows: DataFrame, table_dir: str, checkpoint_dir:
 
 
 def read_top_cooccurring_item(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Best partners over all basket items so far, with the batch job's handling of
-    oversized baskets."""
+    """Best partners over all basket items so far. Each read counts the pairs anew."""
     items = read_batches(spark, table_dir, BASKET_ROW_SCHEMA).drop("batch_id")
     return baskets.top_cooccurring_item(items)

@@ -32,8 +32,7 @@ from grist.sources.tables import read_table
 
 SIGNATURE_BITS = 1024
 BLOCK_ROWS = 50_000  # larger tiles are compared block by block, by several tasks
-SPARE_PARTS, SPARE_SHARE = 4, 32  # parts beyond those that may differ: so many, and one in so many
-EMPTY_PARTS = 2  # so many empty parts of a set make no tiles
+SHARED_TILES, SHARED_SHARE = 3, 32  # linked sets share so many tiles, and one per so many differences
 NEED_BITS = 14  # the low bits of a tile's key: how many tiles linked documents share at least
 _U = np.uint64
 
@@ -54,6 +53,26 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds, np.int64)
 
 
+def parts_of_band(smallest: int, difference: int) -> tuple[int, int]:
+    """Into how many parts the sets of a band are dealt, and how many filled parts linked ones share.
+
+    Empty parts say nothing about a set, so all sets would meet there. Hence there are enough parts
+    for even the ``smallest`` sets to fill those that may differ and those to be shared, except by a
+    rare chance (four standard deviations).
+    """
+    if not difference:
+        return 1, 3
+    need = min(SHARED_TILES + difference // SHARED_SHARE, max(1, (smallest - difference) // 2))
+    parts = difference + need
+    while parts < 64 * smallest:
+        empty = np.exp(-smallest / parts)
+        spread = np.sqrt(parts * max(empty - (1 + smallest / parts) * empty**2, 0.0))
+        if parts * (1 - empty) - 4 * spread >= difference + need:
+            break
+        parts += 1 + parts // 32
+    return parts, need
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for texts in text_slices(column):
         found = words(texts)
@@ -112,14 +131,17 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
     """Tile keys of the sets, as (row, key): linked sets share at least one key.
 
     A set belongs to the band of its size, and also to all later ones in which a larger partner
-    may lie. Linked sets differ in so few elements that more than the spare parts agree. Empty
-    parts are left out unless a set has more than ``EMPTY_PARTS``. How many keys linked sets
-    share in any case is part of the key; it grows with their size, which tells large sets apart
-    that have some passages in common. Sets that link only if equal emit three keys of the whole set.
+    may lie. Linked sets differ in so few elements that several filled parts agree
+    (:func:`parts_of_band`). Only a set that fills too few parts for this makes tiles of its empty
+    parts, too. How many keys linked sets share in any case is part of the key; it grows with their
+    size, which tells large sets apart that have some passages in common. Sets that link only if equal
+    emit three keys of the whole set.
     """
     sizes = np.diff(rows)
     bands = size_bands(percent, int(sizes.max(initial=1)) * 100 // percent + 1)
     own = np.searchsorted(bands, sizes)
+    smallest = -(-percent * (np.append(0, bands[:-1]) + 1) // 100)
+    dealt = np.array([parts_of_band(int(n), int(d)) for n, d in zip(smallest, largest_difference(2 * bands, percent))])
     found = []
     for step in range(len(bands)):
         band = own + step
@@ -130,9 +152,7 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
         if not len(used):
             break
         difference = largest_difference(2 * bands[band[used]], percent)
-        spare = SPARE_PARTS + difference // SPARE_SHARE
-        parts = np.where(difference > 0, difference + 1 + spare, 1)
-        need = np.where(difference > 0, spare + 1 - EMPTY_PARTS, 3)
+        parts, need = dealt[band[used]].T
         first = np.concatenate([[0], np.cumsum(parts)])
         element = np.repeat(rows[used], sizes[used]) + _within(sizes[used])
         value = values[element]
@@ -143,8 +163,8 @@ def part_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.nd
         high = np.bincount(part, (code >> _U(32)).astype(float), first[-1]).astype(np.int64).astype(_U)
         filled = np.bincount(part, minlength=first[-1]) > 0
         owner = np.repeat(np.arange(len(used)), parts)
-        empty = np.bincount(owner[~filled], minlength=len(used))
-        emit = filled | (empty > EMPTY_PARTS)[owner]
+        full = np.bincount(owner[filled], minlength=len(used))
+        emit = filled | (full < difference + need)[owner]
         tile = (band[used][owner].astype(_U) << _U(32)) + _within(parts).astype(_U)
         key = mix(mix(low + _U(1)) + mix(high) * _U(3) + mix(tile) * _U(5))
         low_bits = _U((1 << NEED_BITS) - 1)

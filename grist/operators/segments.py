@@ -7,18 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grist.session import materialize
+from grist.session import dealt, materialize
 
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, ``n_movies`` (different rated movies that the catalog has) and ``profile``: for
     each genre of the catalog, in ascending order, the share of these movies that carry it.
 
-    The genre names are collected to the driver: a catalog has some dozens of them.
+    The genre names are collected to the driver: a catalog has some dozens of them. The catalog goes
+    to every task, so that the ratings of a very popular movie need not meet in one.
     """
     catalog = movies.select("movie_id", F.split("genres", r"\|").alias("genres"))
     genres = [r[0] for r in catalog.select(F.explode("genres").alias("g")).distinct().orderBy("g").collect()]
-    rated = ratings.select("user_id", "movie_id").distinct().join(catalog, "movie_id")
+    rated = dealt(ratings.select("user_id", "movie_id"), "user_id", ratings.count()).distinct().join(F.broadcast(catalog), "movie_id")
     carried = [F.count_if(F.array_contains("genres", g)) for g in genres]
     return rated.groupBy("user_id").agg(
         F.count("*").alias("n_movies"), F.transform(F.array(*carried), lambda n: n / F.count("*")).alias("profile")

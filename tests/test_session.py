@@ -1,6 +1,8 @@
 """Scratch locations and written intermediate tables."""
 
-from grist.session import checkpoint_root, discard, materialize, scratch_path
+from pyspark.sql import functions as F
+
+from grist.session import checkpoint_root, dealt, discard, materialize, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
@@ -26,3 +28,10 @@ def test_discard_deletes_only_what_materialize_wrote(spark, scratch):
     path = own.inputFiles()[0].removeprefix("file://")
     discard(own, own, spark.read.parquet(other))
     assert not os.path.exists(os.path.dirname(path)) and os.path.exists(other)
+
+
+def test_tasks_get_a_bounded_number_of_rows_however_small_these_are(spark):
+    rows = dealt(spark.range(40_000), "id", 40_000, 5_000).groupBy("id").count()
+    sizes = [r["count"] for r in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 6_000
+    assert dealt(spark.range(0), "id", 0).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grist.session import materialize
+from grist.session import dealt, materialize
 
 
 def similar_items(current: DataFrame, k: int = 20, min_users: int = 10) -> DataFrame:
@@ -17,7 +17,8 @@ def similar_items(current: DataFrame, k: int = 20, min_users: int = 10) -> DataF
 
     A movie that fewer than ``min_users`` users rated can't have a partner, nor can one whose
     centred ratings are all 0, so both leave before pairs are formed. Each pair of a user's other
-    movies is formed once, with the smaller id first, and summed before it is shuffled.
+    movies is formed once, with the smaller id first, and summed before it is shuffled. The movies'
+    lengths go to every task, so that the ratings of a very popular movie need not meet in one.
     """
     mean = F.avg("rating").over(Window.partitionBy("user_id"))
     centred = materialize(current.select("user_id", "movie_id", (F.col("rating") - mean).alias("x")), "centred-ratings")
@@ -25,9 +26,9 @@ def similar_items(current: DataFrame, k: int = 20, min_users: int = 10) -> DataF
         centred.groupBy("movie_id").agg(F.count("*").alias("n"), F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
         .where((F.col("n") >= min_users) & (F.col("length") > 0)).drop("n")
     )
-    scaled = centred.join(lengths, "movie_id").select("user_id", "movie_id", (F.col("x") / F.col("length")).alias("x"))
+    scaled = centred.join(F.broadcast(lengths), "movie_id").select("user_id", "movie_id", (F.col("x") / F.col("length")).alias("x"))
     # A user has at most one entry per movie of the catalog.
-    lists = scaled.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("movie_id", "x"))).alias("rated"))
+    lists = dealt(scaled, "user_id", centred.count()).groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("movie_id", "x"))).alias("rated"))
     firsts = lists.select("rated", F.posexplode("rated").alias("at", "one"))
     both = firsts.select("one", F.explode(F.slice("rated", F.col("at") + 2, F.size("rated"))).alias("two"))
     pairs = (

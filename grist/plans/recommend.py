@@ -11,6 +11,7 @@ from grist.operators import metrics, popularity, splits
 from grist.operators.similar_items import similar_items
 from grist.session import materialize as materialize_table
 from grist.session import scratch_path
+from grist.sources.sinks import write_in_order
 from grist.sources.tables import read_table
 
 K = 100
@@ -34,16 +35,16 @@ def write_splits(labelled: DataFrame, out_dir: str, single_file: bool = False) -
     in one job (the labelling runs once), replacing earlier output, each sorted by
     user id.
 
-    ``single_file`` writes each dataset as one part file, for tools that expect that;
-    it sends each split through one writer task. Otherwise rows are range-partitioned by
-    (split, user) so the write stays parallel and each file covers its own user range.
+    ``single_file`` writes each dataset as one part file, for tools that expect that (see
+    :func:`write_in_order`). Otherwise rows are range-partitioned by (split, user) so the write
+    stays parallel and each file covers its own user range.
     """
+    paths = {name: f"{out_dir.rstrip('/')}/split={name}" for name in splits.SPLITS}
     if single_file:
-        laid_out = labelled.repartition(F.col("split")).sortWithinPartitions("split", "user_id")
-    else:
-        laid_out = labelled.repartitionByRange("split", "user_id").sortWithinPartitions("split", "user_id")
+        write_in_order(labelled, ["split", "user_id"], {path: F.col("split") == name for name, path in paths.items()}, ["split"])
+        return paths
+    laid_out = labelled.repartitionByRange("split", "user_id").sortWithinPartitions("split", "user_id")
     laid_out.write.mode("overwrite").partitionBy("split").parquet(out_dir)
-    paths = {name: f"{out_dir.rstrip('/')}/split={name}" for name in splits.SPLITS}
     spark = labelled.sparkSession
     written = {r[0] for r in spark.read.schema(labelled.schema).parquet(out_dir).select("split").distinct().collect()}
     for name in paths.keys() - written:  # a split without rows is an empty dataset

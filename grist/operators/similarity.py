@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grist.functions.hashing import hash_family, integer_key, universal_hash, unit_interval
+from grist.session import dealt
 from grist.session import materialize as materialize_table
 
 
@@ -137,7 +138,8 @@ def pair_rating_correlation(
     without error, for fewer than two common items or a constant side.
     """
     paired = pairs.select(F.col("a").alias(user)).union(pairs.select("b")).distinct()
-    means = ratings.where(F.col(rating).isNotNull()).join(paired, user, "left_semi").groupBy(user, item).agg(F.avg(rating).alias("_r"))
+    rated = dealt(ratings.where(F.col(rating).isNotNull()).select(user, item, rating), user, ratings.count())
+    means = rated.join(paired, user, "left_semi").groupBy(user, item).agg(F.avg(rating).alias("_r"))
     ra = means.select(F.col(user).alias("a"), F.col(item).alias("_item"), F.col("_r").alias("x"))
     rb = means.select(F.col(user).alias("b"), F.col(item).alias("_item"), F.col("_r").alias("y"))
     common = pairs.select("a", "b").join(ra, "a").join(rb, ["b", "_item"])

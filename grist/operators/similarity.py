@@ -10,6 +10,8 @@ returned value is exact; only which pairs are found is probabilistic.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from grist.functions.hashing import hash_family, integer_key, universal_hash, un
 from grist.session import dealt
 from grist.session import materialize as materialize_table
 
+USERS_PER_BLOCK = 2048
+ITEMS_AT_ONCE = 4096
+
 
 def user_item_sets(ratings: DataFrame, min_items: int = 100, user: str = "user_id", item: str = "movie_id") -> DataFrame:
     """Each user's sorted set of distinct items and its size; keeps sets strictly larger
@@ -97,6 +102,47 @@ def lsh_candidate_pairs(ratings: DataFrame, min_items: int = 100, num_perm: int
     return band_candidates(sig, bands, num_perm // bands)
 
 
+def _user_blocks(items: DataFrame, signatures: DataFrame, user: str, item: str) -> tuple[DataFrame, int]:
+    """Blocks of about ``USERS_PER_BLOCK`` users with their sets and signatures, one per row, and
+    their number."""
+
+    def pack(batches):
+        parts = [b for b in batches if b.num_rows]
+        if parts:
+            block, ids, sizes = (np.concatenate([b.column(c).to_numpy() for b in parts]) for c in range(3))
+            sets, values = (np.concatenate([b.column(c).flatten().to_numpy() for b in parts]) for c in (3, 4))
+            row = [pa.array(block[:1]), *(pa.array([v.tobytes()]) for v in (ids, sizes, sets, values))]
+            yield pa.record_batch(row, ["block", "ids", "sizes", "items", "signatures"])
+
+    sets = items.groupBy(user).agg(F.collect_list(F.col(item).cast("long")).alias("items")).join(signatures, user)
+    sets = materialize_table(sets.select(F.col(user).cast("long").alias("id"), "items", "signature"), "user-sets")
+    blocks = max(1, -(-sets.count() // USERS_PER_BLOCK))
+    dealt = sets.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", F.size("items").alias("size"), "items", "signature")
+    packed = dealt.repartitionById(blocks, "block").mapInArrow(pack, "block int, ids binary, sizes binary, items binary, signatures binary")
+    return materialize_table(packed, "user-blocks"), blocks
+
+
+def _overlaps(sizes: tuple[np.ndarray, np.ndarray], items: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many items each user of one block shares with each of another."""
+    common = np.intersect1d(*items)
+    found = []
+    for size, known in zip(sizes, items):
+        row, at = np.repeat(np.arange(len(size)), size), np.searchsorted(common, known)
+        here = at < len(common)
+        here[here] = common[at[here]] == known[here]
+        found.append((row[here], at[here]))
+    total = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
+    for first in range(0, len(common), ITEMS_AT_ONCE):
+        sides = []
+        for size, (row, at) in zip(sizes, found):
+            some = (at >= first) & (at < first + ITEMS_AT_ONCE)
+            side = np.zeros((len(size), min(ITEMS_AT_ONCE, len(common) - first)), np.float32)
+            side[row[some], at[some] - first] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total.astype(np.int32)
+
+
 def jaccard_similarity_join(
     ratings: DataFrame,
     max_distance: float = 0.9,
@@ -109,18 +155,44 @@ def jaccard_similarity_join(
     among candidates that share the minimum of at least one of ``tables`` hash functions
     (a pair of similarity s is missed with probability (1 - s)^tables).
 
+    A movie that many users rated makes candidates of all of them. So blocks of users meet, each
+    two of them in a task of their own, whose work is bounded however popular a movie is. There
+    the candidates are found by their signatures and scored by matrix products of the sets.
+
     The heavy users' distinct items feed both the signatures and the exact overlaps;
     with ``materialize`` they are written once under the checkpoint folder and read back
     instead of being derived from the ratings for each use.
     """
+
+    def score(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                kinds = np.int64, np.int32, np.int64, np.int64
+                read = [np.frombuffer(c[row].as_buffer(), t) for c, t in zip(batch.columns[2:], kinds * 2)]
+                (ids, sizes, items, values), (ids_b, sizes_b, items_b, values_b) = read[:4], read[4:]
+                values, values_b = values.reshape(-1, tables), values_b.reshape(-1, tables)
+                meet = np.zeros((len(ids), len(ids_b)), bool)
+                for j in range(tables):
+                    meet |= values[:, j, None] == values_b[None, :, j]
+                if batch.column(0)[row] == batch.column(1)[row]:
+                    meet &= ids[:, None] < ids_b
+                a, b = np.nonzero(meet)
+                overlap = _overlaps((sizes, sizes_b), (items, items_b))[a, b]
+                jaccard = overlap / (sizes[a] + sizes_b[b] - overlap)
+                near = 1.0 - jaccard < max_distance
+                a, b = ids[a[near]], ids_b[b[near]]
+                found = [np.minimum(a, b), np.maximum(a, b), 1.0 - jaccard[near], overlap[near], jaccard[near]]
+                yield pa.record_batch([*map(pa.array, found)], ["a", "b", "distance", "overlap", "jaccard"])
+
     items = heavy_user_items(ratings, min_items)
     if materialize:
         items = materialize_table(items, "heavy-user-items")
-    candidates = band_candidates(minhash_signatures(items, tables, seed), tables, 1)
-    scored = pair_overlap(candidates, items)
-    return scored.select("a", "b", (F.lit(1.0) - F.col("jaccard")).alias("distance"), "overlap", "jaccard").where(
-        F.col("distance") < F.lit(max_distance)
-    )
+    users, blocks = _user_blocks(items, minhash_signatures(items, tables, seed), "user_id", "movie_id")
+    columns = ["ids", "sizes", "items", "signatures"]
+    sides = [users.select(F.col("block").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in columns)) for s in ("a", "b")]
+    pairs = sides[0].crossJoin(sides[1]).where("a <= b").select("a", "b", *(f"{s}_{c}" for s in ("a", "b") for c in columns))
+    dealt_pairs = pairs.repartitionById(blocks * (blocks + 1) // 2, F.expr("cast(b * (b + 1) / 2 + a as int)"))
+    return dealt_pairs.mapInArrow(score, "a long, b long, distance double, overlap int, jaccard double")
 
 
 def top_pairs(scored: DataFrame, k: int = 100, by: str = "jaccard") -> DataFrame:

@@ -157,3 +157,16 @@ def test_constant_side_has_no_correlation_after_merging_partial_results(spark):
     assert similarity.pair_rating_correlation(pairs, df).first()["corr"] is None
     for k in keys:
         spark.conf.unset(k)
+
+
+def test_users_of_one_popular_movie_are_compared_in_several_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    sets = {u: {1} | set(rng.sample(range(2, 60), rng.randrange(12, 30))) for u in range(1, 40)}
+    df = _sets_table(spark, sets)
+    monkeypatch.setattr(similarity, "USERS_PER_BLOCK", 10)
+    monkeypatch.setattr(similarity, "ITEMS_AT_ONCE", 16)
+    found = similarity.jaccard_similarity_join(df, 0.8, 5, 10)
+    assert found.rdd.getNumPartitions() == 10
+    candidates = similarity.band_candidates(similarity.minhash_signatures(df, 5, 7), 5, 1)
+    near = {(r["a"], r["b"]): (r["overlap"], r["jaccard"]) for r in similarity.pair_overlap(candidates, df).collect() if 1 - r["jaccard"] < 0.8}
+    assert near and {(r["a"], r["b"]): (r["overlap"], r["jaccard"]) for r in found.collect()} == near
